@@ -74,7 +74,7 @@ def scratch_path(spark: SparkSession, job: str, *parts: str, unique: bool = Fals
     checkpoints and tables survive a restart; ``unique=True`` adds a fresh
     suffix for staging data that belongs to one run only.
     """
-    root = ensure_checkpoint_dir(spark).rstrip("/")
+    root = (checkpoint_dir(spark) or ensure_checkpoint_dir(spark)).rstrip("/")
     key = hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:12] if parts else "default"
     path = f"{root}/tessera/{job}/{key}"
     if unique:

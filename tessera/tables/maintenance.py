@@ -32,7 +32,15 @@ def _sql_literal(value) -> str:
 def _overwrite_partitions(spark: SparkSession, table: str, staged: DataFrame) -> None:
     """Replace exactly the partitions present in ``staged`` with its rows."""
     cols = spark.table(table).columns
-    staged.select(*cols).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    # Catalog inserts take the overwrite mode from the session, not from
+    # writer options; set it for this statement only.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        staged.select(*cols).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def _drop_partitions(spark: SparkSession, table: str, part_cols: Sequence[str], values: Sequence[tuple]) -> None:
