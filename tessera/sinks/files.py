@@ -47,10 +47,11 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "p
                       mode: str = "overwrite") -> None:
     """One directory per value of ``by``.
 
-    Rows are first clustered on the partition columns so each task writes
-    few partition directories (few, larger files).
+    Rows are rebalanced on the partition columns so each task writes few
+    partition directories; AQE splits a partition value that holds too many
+    rows over several tasks instead of sending it to one.
     """
-    df.repartition(*[F.col(c) for c in by]).write.format(fmt).mode(mode).partitionBy(*by).save(path)
+    df.hint("rebalance", *by).write.format(fmt).mode(mode).partitionBy(*by).save(path)
 
 
 def write_repartitioned(df: DataFrame, path: str, n: int, fmt: str = "parquet", mode: str = "overwrite") -> None:
