@@ -125,20 +125,22 @@ def select_als_rank(train: DataFrame, validation: DataFrame, user: str, item: st
 
     The baseline offsets are fitted once and shared by every rank; the
     residual training table is cached for the search and released after.
+    When no validation row has a seen user and item, the first rank is kept.
     """
     biases = fit_rating_biases(train, user, item, rating)
     residuals = _residuals(train, biases, user, item, rating).cache()
     try:
-        best, best_model, scores = None, None, {}
+        best, models, scores = None, {}, {}
         for r in ranks:
             factors = fit_als(residuals, user, item, "_residual", r, **kw)
-            model = BiasedFactorModel(factors, biases, user, item)
-            rmse = regression_rmse(model.transform(validation), rating)
+            models[r] = BiasedFactorModel(factors, biases, user, item)
+            rmse = regression_rmse(models[r].transform(validation), rating)
             scores[r] = rmse
             log.info("ALS rank %d validation RMSE %s", r, rmse)
             if rmse is not None and (best is None or rmse < scores[best]):
-                best, best_model = r, model
-        return RankSearch(best, best_model, scores)
+                best = r
+        best = ranks[0] if best is None else best
+        return RankSearch(best, models[best], scores)
     finally:
         residuals.unpersist()
 

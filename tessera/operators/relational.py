@@ -131,10 +131,26 @@ def top_rated_items(summary: DataFrame, items: DataFrame, key: str, count_col: s
     return top.join(items, key, "inner").orderBy(F.col(avg_col).desc(), F.col(key).asc())
 
 
+def align_types(frames: Sequence[DataFrame]) -> list[DataFrame]:
+    """Cast a column to text in every frame where frames disagree on its type.
+
+    Files read with inferred types can disagree (a number column holding
+    'NA' in one file); text keeps every value instead of failing a cast.
+    """
+    types: dict[str, set[str]] = {}
+    for df in frames:
+        for name, dtype in df.dtypes:
+            types.setdefault(name, set()).add(dtype)
+    mixed = {name for name, seen in types.items() if len(seen) > 1}
+    if not mixed:
+        return list(frames)
+    return [df.withColumns({c: F.col(c).cast("string") for c in df.columns if c in mixed}) for df in frames]
+
+
 def union_all(frames: Sequence[DataFrame], by_name: bool = True) -> DataFrame:
     """Concatenate frames keeping duplicates, by column name or by position."""
     if by_name:
-        return reduce(lambda a, b: a.unionByName(b), frames)
+        return reduce(lambda a, b: a.unionByName(b), align_types(frames))
     return reduce(lambda a, b: a.union(b), frames)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.expressions import try_number
 from tessera.operators.cleaning import null_if_equals
-from tessera.session import scratch_path, table_name, use_utc
+from tessera.session import job_database, scratch_path, table_name, use_utc
 from tessera.sources import schemas
 from tessera.sources.files import read_landed
 from tessera.streaming.streams import (
@@ -83,10 +83,7 @@ def flights_via_shared_views(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_shared_view(read_flights(spark, data_dir), src)
     result = spark.sql(FLIGHT_DELAYS_SQL.format(view=src))
     publish_shared_view(result, dst)
-    database = "tessera_jobs"
-    location = scratch_path(spark, "warehouse")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    table = f"{database}.{dst}"
+    table = f"{job_database(spark)}.{dst}"
     spark.table(f"global_temp.{dst}").write.mode("overwrite").saveAsTable(table)
     return spark.table(table)
 

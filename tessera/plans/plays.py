@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.expressions import bucket_weight, composite_key, conditional_key, flag_weight, mean_weight
+from tessera.functions.nested import flatten_api_payloads, widen_map
 from tessera.ml.features import assemble_features, index_categories
-from tessera.ml.models import classification_accuracy, random_forest
+from tessera.ml.models import classification_accuracy, random_forest, select_als_rank
 from tessera.operators.cleaning import (
     cast_numeric,
     drop_incomplete,
@@ -30,11 +31,13 @@ from tessera.operators.cleaning import (
     split_by_key,
     tag_constant,
 )
-from tessera.operators.relational import distinct_values, normalize_roles, union_all
+from tessera.operators.relational import distinct_values, normalize_roles, top_k_per_group, union_all
+from tessera.operators.windows import dense_row_ids
 from tessera.session import scratch_path
 from tessera.sinks.files import write_csv
 from tessera.sources import schemas
 from tessera.sources.files import read_landed, scan_csv_inferred
+from tessera.streaming.streams import run_to_completion, stream_files, stream_to_files
 from tessera.tables.catalog import replace_table_as
 
 log = logging.getLogger(__name__)
@@ -302,3 +305,105 @@ JOIN t h ON p.home_team = h.orgteamabr JOIN t a ON p.away_team = a.orgteamabr
 JOIN t o ON p.posteam = o.orgteamabr JOIN t d ON p.defteam = d.orgteamabr
 JOIN t s ON p.side_of_field = s.orgteamabr
 """
+
+
+def situation_ratings(rated: DataFrame) -> DataFrame:
+    """Mean play weight per (player combination, situation): the recommender's ratings."""
+    return rated.groupBy("uniquePlayerID", "uniquePlayTypeID").agg(F.avg("overallWeight").alias("rating"))
+
+
+def dense_ids(values: DataFrame, key: str, name: str) -> DataFrame:
+    """Map each distinct 64-bit key to a consecutive 32-bit id (ALS needs ints).
+
+    The map is materialised so every later use (training, and each streamed
+    micro-batch) sees the same ids.
+    """
+    ids = dense_row_ids(values.select(key).distinct(), [key], name).withColumn(name, F.col(name).cast("int"))
+    return ids.checkpoint(eager=True)
+
+
+def recommend_play_situations(spark: SparkSession, plays: DataFrame, stream_dir: str, stream_glob: str,
+                              out: str, checkpoint: str, ranks=(4, 8, 12), k: int = 10,
+                              seed: int = CLASSIFIER_SEED) -> DataFrame:
+    """Rate situations per player combination, tune ALS, score a play stream, rank per situation.
+
+    Ratings are held out by key (80/20) for the rank search.  Streamed plays
+    get their ids row by row, are joined to the id maps (stream-static joins)
+    and scored; the result ranks player combinations within each situation
+    by predicted rating.
+    """
+    ratings = situation_ratings(rated_plays(plays))
+    players = dense_ids(ratings, "uniquePlayerID", "player")
+    situations = dense_ids(ratings, "uniquePlayTypeID", "situation")
+    indexed = ratings.join(players, "uniquePlayerID").join(situations, "uniquePlayTypeID")
+    split = split_by_key(indexed, ["uniquePlayerID", "uniquePlayTypeID"], [0.8, 0.2], seed, ["train", "validation"])
+    search = select_als_rank(split.where(F.col("split") == "train"), split.where(F.col("split") == "validation"),
+                             "player", "situation", "rating", ranks, seed=seed)
+    log.info("play recommender rank %s, validation RMSE %s", search.best_rank, search.validation_rmse)
+    stream = stream_files(spark, stream_dir, "parquet", plays.schema, glob=stream_glob)
+    keyed = rated_plays(stream).select(*PLAY_KEY, "uniquePlayerID", "uniquePlayTypeID")
+    keyed = keyed.join(players, "uniquePlayerID").join(situations, "uniquePlayTypeID")
+    scored = search.best_model.transform(keyed)
+    run_to_completion(stream_to_files(scored.select(*PLAY_KEY, "uniquePlayerID", "uniquePlayTypeID", "prediction"),
+                                      out, checkpoint))
+    per_pair = spark.read.parquet(out).groupBy("uniquePlayTypeID", "uniquePlayerID").agg(
+        F.avg("prediction").alias("predicted_rating"))
+    return top_k_per_group(per_pair, ["uniquePlayTypeID"],
+                           [F.col("predicted_rating").desc(), F.col("uniquePlayerID").asc()], k)
+
+
+def recommend_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "recommend_plays", data_dir, unique=True)
+    return recommend_play_situations(spark, read_plays(spark, data_dir), data_dir.rstrip("/"), "plays.parquet",
+                                     f"{root}/scores", f"{root}/_checkpoint")
+
+
+# Statistic keys of the fantasy-stats payload ("1" to "90").
+STAT_KEYS = tuple(str(i) for i in range(1, 91))
+PLAYER_FIELDS = ("esbid", "gsisPlayerId", "id", "name", "position", "teamAbbr", "seasonPts", "seasonProjectedPts",
+                 "weekPts", "weekProjectedPts")
+
+
+def player_week_rows(responses: DataFrame) -> DataFrame:
+    """One row per player of each successful response, latest poll per request parameters.
+
+    A request polled again later with the same (season, week, position)
+    keeps only its newest response.  Bodies cut off mid-JSON or holding no
+    players give no rows.  Every statistic becomes its own double column.
+    """
+    ok = responses.where(F.col("status") == 200)
+    latest = ok.groupBy("season", "week", "position").agg(F.max_by("request_id", "fetched_at").alias("request_id"))
+    chosen = ok.join(latest.select("request_id"), "request_id", "left_semi")
+    players = flatten_api_payloads(chosen, "body", "players", schemas.PLAYER_WEEK_BODY,
+                                   keep=("request_id", "season", "week", "fetched_at"))
+    players = players.withColumnRenamed("position", "player_position")
+    wide = widen_map(players, "stats", STAT_KEYS, prefix="stat_")
+    return wide.withColumns({f"stat_{k}": F.col(f"stat_{k}").try_cast("double") for k in STAT_KEYS} | {
+        c: F.col(c).try_cast("double") for c in ("seasonPts", "seasonProjectedPts", "weekPts", "weekProjectedPts")})
+
+
+def player_week_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return player_week_rows(read_landed(spark, data_dir, "player_weeks"))
+
+
+PLAYER_WEEK_STATS_SQL = f"""
+WITH ok AS (SELECT * FROM player_weeks WHERE status = 200),
+latest AS (SELECT arg_max(request_id, fetched_at) AS request_id FROM ok GROUP BY season, week, position),
+bodies AS (
+  SELECT o.request_id, o.season, o.week, o.fetched_at,
+         TRY_CAST(json(o.body) AS VARCHAR) AS body
+  FROM ok o JOIN latest l ON o.request_id = l.request_id),
+players AS (
+  SELECT request_id, season, week, fetched_at,
+         unnest(from_json(body, '{{"players": [{{"esbid": "VARCHAR", "gsisPlayerId": "VARCHAR", "id": "VARCHAR",
+           "name": "VARCHAR", "position": "VARCHAR", "teamAbbr": "VARCHAR", "seasonPts": "VARCHAR",
+           "seasonProjectedPts": "VARCHAR", "weekPts": "VARCHAR", "weekProjectedPts": "VARCHAR",
+           "stats": "MAP(VARCHAR, VARCHAR)"}}]}}').players) AS p
+  FROM bodies WHERE body IS NOT NULL)
+SELECT request_id, season, week, fetched_at, p.esbid, p.gsisPlayerId, p.id, p.name, p.position AS player_position,
+       p.teamAbbr, TRY_CAST(p.seasonPts AS DOUBLE) AS seasonPts,
+       TRY_CAST(p.seasonProjectedPts AS DOUBLE) AS seasonProjectedPts, TRY_CAST(p.weekPts AS DOUBLE) AS weekPts,
+       TRY_CAST(p.weekProjectedPts AS DOUBLE) AS weekProjectedPts,
+       {', '.join(f"TRY_CAST(p.stats['{k}'] AS DOUBLE) AS stat_{k}" for k in STAT_KEYS)}
+FROM players
+"""

@@ -86,3 +86,16 @@ def table_name(job: str, *parts: str) -> str:
     """A catalog-safe table name that is stable for the same job and inputs."""
     key = hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:8] if parts else "0"
     return f"{job}_{key}"
+
+
+def job_database(spark: SparkSession, name: str = "tessera_jobs") -> str:
+    """Create (if needed) the database that holds this library's managed tables.
+
+    A new database is placed below the shared checkpoint folder, in a folder
+    of its own per application, so managed tables never land in a
+    machine-local warehouse; an existing database keeps its location.
+    """
+    app = spark.sparkContext.applicationId
+    location = scratch_path(spark, "warehouse", name, app)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    return name

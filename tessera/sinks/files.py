@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tessera.operators.cleaning import sanitize_columns, sanitize_name
+from tessera.session import job_database
 from tessera.sources.files import FILE_FORMATS, scan_file
 
 WRITE_MODES = ("error", "errorifexists", "overwrite", "append", "ignore")
@@ -82,7 +83,7 @@ def stage_directory(spark: SparkSession, paths: Sequence[str], database: str, mo
     ``paths`` are the files found in the folder.  Returns the qualified table
     names created.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    job_database(spark, database)
     created = []
     for p in sorted(paths):
         name = f"`{database}`.`{sanitize_name(csv_table_name(p))}`"

@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import job_database
+
 
 def sql_over_view(df: DataFrame, name: str, sql: str, args: dict | None = None) -> DataFrame:
     """Run ``sql`` against ``df`` published as the temp view ``name``."""
@@ -28,10 +30,12 @@ def transform_shared_view(spark: SparkSession, src: str, fn: Callable[[DataFrame
 
 def replace_table_as(spark: SparkSession, name: str, query: DataFrame | str, database: str | None = None,
                      fmt: str = "parquet") -> DataFrame:
-    """Drop and recreate a managed table from a query (CTAS)."""
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        name = f"`{database}`.`{name}`"
+    """Drop and recreate a managed table from a query (CTAS) in ``database``.
+
+    Without a database the library's own job database is used.
+    """
+    database = job_database(spark, database) if database else job_database(spark)
+    name = f"`{database}`.`{name}`"
     df = spark.sql(query) if isinstance(query, str) else query
     df.write.format(fmt).mode("overwrite").saveAsTable(name)
     return spark.table(name)
