@@ -124,3 +124,22 @@ def run_to_completion(query: StreamingQuery, timeout_s: float | None = None) ->
             query.stop()
     if query.exception():
         raise query.exception()
+
+
+def stream_output_mode(stream: DataFrame, path: str, checkpoint: str, mode: str = "append",
+                       fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
+    """Write a stream to files in append, complete or update mode.
+
+    Append uses the exactly-once file sink; complete and update replace the
+    folder with each batch's result, since file sinks cannot rewrite rows.
+    """
+    if mode not in OUTPUT_MODES:
+        raise ValueError(f"unknown output mode {mode!r}; expected one of {OUTPUT_MODES}")
+    if mode == "append":
+        return stream_to_files(stream, path, checkpoint, fmt=fmt, available_now=available_now)
+    return stream_replace_files(stream, path, checkpoint, mode=mode, fmt=fmt, available_now=available_now)
+
+
+def stream_enrich(stream: DataFrame, dim: DataFrame, condition, how: str = "inner") -> DataFrame:
+    """Stateless join of each micro-batch to a static dimension."""
+    return stream.join(dim, condition, how)
