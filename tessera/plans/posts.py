@@ -17,7 +17,7 @@ from tessera.operators.windows import dense_row_ids
 from tessera.session import scratch_path, table_name, use_utc
 from tessera.sinks.files import write_parquet, write_repartitioned
 from tessera.sources import schemas
-from tessera.sources.files import read_landed, table_path
+from tessera.sources.files import read_landed, scan_file
 from tessera.streaming.streams import run_to_completion, stream_files, stream_to_files
 
 
@@ -26,6 +26,11 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "posts", schemas.POSTS)
 
 
+def read_post_files(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """Post records from JSON lines (or another format) through the declared schema."""
+    return scan_file(spark, path, fmt, schema=schemas.POSTS)
+
+
 def live_posts(raw: DataFrame) -> DataFrame:
     """Post records without deletion notices (which carry a null id)."""
     return raw.where(F.col("id").isNotNull())

@@ -57,3 +57,22 @@ def test_ingest_rerun_adds_nothing(spark, sf001):
     first = posts.ingest_posts_incremental(spark, sf001).count()
     again = posts.ingest_posts_incremental(spark, sf001).count()
     assert first == again > 0
+
+
+def test_post_model_from_json_lines(spark, sf001, scratch):
+    raw = posts.read_posts(spark, sf001)
+    raw.write.json(f"{scratch}/landing")
+    from_json = posts.read_post_files(spark, f"{scratch}/landing")
+    assert posts.post_table(from_json).exceptAll(posts.post_table(raw)).count() == 0
+    paths = posts.write_post_model(from_json, f"{scratch}/model")
+    assert set(paths) == {"post", "account", "hashtag", "url"}
+    with pytest.raises(Exception):
+        posts.write_post_model(from_json, f"{scratch}/model")
+
+
+def test_readings_from_json_lines(spark, sf001, scratch):
+    from tessera.plans import sensors
+    raw = sensors.read_readings(spark, sf001)
+    raw.write.json(f"{scratch}/readings")
+    back = sensors.read_readings_files(spark, f"{scratch}/readings")
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
