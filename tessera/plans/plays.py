@@ -86,9 +86,9 @@ def consolidate_season_files(spark: SparkSession, season_files: Mapping[int, str
 
 
 def consolidated_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        F.col("game_id").cast("int"), F.col("play_id").cast("int"), F.col("season").cast("int"),
-        *TEAM_ROLES, *[f"{r}_name" for r in TEAM_ROLES], "play_type", F.col("yards_gained").cast("int"))
+    ints = {c: F.col(c).try_cast("int").alias(c) for c in ("game_id", "play_id", "season", "yards_gained")}
+    return df.select(ints["game_id"], ints["play_id"], ints["season"], *TEAM_ROLES,
+                     *[f"{r}_name" for r in TEAM_ROLES], "play_type", ints["yards_gained"])
 
 
 def play_features_table(plays: DataFrame) -> DataFrame:

@@ -43,7 +43,13 @@ def replace_table_as(spark: SparkSession, name: str, query: DataFrame | str, dat
 
 def create_partitioned_table_as(spark: SparkSession, name: str, query: DataFrame, location: str,
                                 by: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
-    """CTAS at ``location``, optionally partitioned; replaces an existing table."""
+    """CTAS at ``location``, optionally partitioned; replaces an existing table.
+
+    Rows are rebalanced on the partition columns first, so each partition is
+    written by few tasks (few files) while AQE splits an oversized one.
+    """
+    if by:
+        query = query.hint("rebalance", *by)
     writer = query.write.format(fmt).mode("overwrite").option("path", location)
     if by:
         writer = writer.partitionBy(*by)

@@ -76,3 +76,10 @@ def test_readings_from_json_lines(spark, sf001, scratch):
     raw.write.json(f"{scratch}/readings")
     back = sensors.read_readings_files(spark, f"{scratch}/readings")
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_url_domain_function_same_from_sql_and_columns(spark, sf001):
+    via_api = posts.sql_url_domain_function(spark, sf001)
+    posts.url_table(posts.read_posts(spark, sf001)).createOrReplaceTempView("post_links")
+    via_sql = spark.sql("SELECT tweetID, expandedURL, url_domain(expandedURL) AS domain FROM post_links")
+    assert via_api.exceptAll(via_sql).count() == 0 and via_sql.exceptAll(via_api).count() == 0
