@@ -86,7 +86,7 @@ def income_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _one_hot_sql(col: str) -> str:
     return (f"list_transform(range((SELECT k FROM k_{col}) - 1), "
-            f"lambda j: CASE WHEN j = i_{col} THEN 1.0 ELSE 0.0 END)")
+            f"lambda j: CASE WHEN j = i_{col} THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END)")
 
 
 def census_features_sql(categorical=("workclass", "education", "marital_status", "occupation",

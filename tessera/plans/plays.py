@@ -270,7 +270,7 @@ FROM plays WHERE play_type IN ('pass', 'run')
 
 PLAY_RATINGS_SQL = f"""
 SELECT game_id, play_id, play_type, yardsGainedWeight, touchdownWeight,
-       (yardsGainedWeight + touchdownWeight) / 2.0 AS overallWeight, uniquePlayerID, uniquePlayTypeID
+       CAST(yardsGainedWeight + touchdownWeight AS DOUBLE) / 2 AS overallWeight, uniquePlayerID, uniquePlayTypeID
 FROM ({RATED_PLAYS_SQL})
 """
 
@@ -390,7 +390,7 @@ PLAYER_WEEK_STATS_SQL = f"""
 WITH ok AS (SELECT * FROM player_weeks WHERE status = 200),
 latest AS (SELECT arg_max(request_id, fetched_at) AS request_id FROM ok GROUP BY season, week, position),
 bodies AS (
-  SELECT o.request_id, o.season, o.week, o.fetched_at,
+  SELECT o.request_id, o.season, o.week, timezone('UTC', o.fetched_at) AS fetched_at,
          TRY_CAST(json(o.body) AS VARCHAR) AS body
   FROM ok o JOIN latest l ON o.request_id = l.request_id),
 players AS (

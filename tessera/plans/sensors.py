@@ -87,7 +87,7 @@ def sensor_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 CONVERT_SENSOR_TEMPERATURES_SQL = """
 SELECT device_id, timestamp, scale, temp,
        CASE WHEN scale = 'Celsius' THEN CAST(temp AS DOUBLE) * 9 / 5 + 32 ELSE CAST(temp AS DOUBLE) END AS temp_f,
-       CASE WHEN scale = 'Celsius' THEN CAST(temp AS DOUBLE) + 273.15 ELSE CAST(temp AS DOUBLE) END AS temp_k,
+       CASE WHEN scale = 'Celsius' THEN CAST(temp AS DOUBLE) + CAST(273.15 AS DOUBLE) ELSE CAST(temp AS DOUBLE) END AS temp_k,
        strftime(make_timestamp(CAST(floor(timestamp / 1000) * 1000000 AS BIGINT)), '%Y-%m-%d %H:%M:%S') AS time
 FROM sensor_readings
 """
@@ -98,7 +98,7 @@ WITH r AS (SELECT cn, make_timestamp(CAST(floor(timestamp / 1000) * 1000000 AS B
 SELECT cn AS country_name, CAST(hour(ts) AS INTEGER) AS hour, CAST(day(ts) AS INTEGER) AS day,
        CAST(month(ts) AS INTEGER) AS month, CAST(year(ts) AS INTEGER) AS year,
        avg(humidity) AS avg_country_humidty, avg(temp) AS avg_country_temp_celcius,
-       avg(temp * 9.0 / 5.0 + 32.0) AS avg_country_temp_farhenheit, avg(temp + 273.15) AS avg_country_temp_kelvin
+       avg(temp * 9 / 5 + 32) AS avg_country_temp_farhenheit, avg(temp + CAST(273.15 AS DOUBLE)) AS avg_country_temp_kelvin
 FROM r GROUP BY ALL
 """
 
