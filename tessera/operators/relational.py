@@ -14,14 +14,36 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookups at or below this many rows are broadcast to every task.
+# Lookups are broadcast to every task only when they provably hold at most
+# this many rows and this many bytes of column data.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` provably has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's values: text and binary by length, everything else 8 bytes."""
+    sizes = []
+    for f in df.schema.fields:
+        kind = f.dataType.typeName()
+        if kind in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)))
+        elif kind in ("array", "map", "struct"):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(F.col(f"`{f.name}`"))), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    return reduce(lambda a, b: a + b, sizes, F.lit(0))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only when ``df`` provably fits the row and byte bounds.
+
+    One pass over at most ``max_rows + 1`` rows measures both; beyond either
+    bound the frame is returned unhinted and the join stays a shuffle join.
+    """
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    fits = probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
+    return F.broadcast(df) if fits else df
 
 
 def join_inner(left: DataFrame, right: DataFrame, condition: Column | str | Sequence[str]) -> DataFrame:

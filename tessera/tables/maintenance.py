@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import bounded_broadcast
+
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
@@ -45,11 +47,19 @@ def _overwrite_partitions(spark: SparkSession, table: str, staged: DataFrame) ->
 
 def _drop_partitions(spark: SparkSession, table: str, part_cols: Sequence[str], values: Sequence[tuple]) -> None:
     """Remove partitions (and their files) by overwriting them with no rows."""
+    if not values:
+        return
     data_cols = [c for c in spark.table(table).columns if c not in part_cols]
+    empty = spark.createDataFrame([], spark.table(table).select(*data_cols).schema)
+    view = f"_empty_{abs(hash(table))}"
+    empty.createOrReplaceTempView(view)
     select = ", ".join(f"`{c}`" for c in data_cols)
-    for vals in values:
-        spec = ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in zip(part_cols, vals))
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {select} FROM {table} WHERE false")
+    try:
+        for vals in values:
+            spec = ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in zip(part_cols, vals))
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {select} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def _partition_filter(part_cols: Sequence[str], values: Sequence[tuple]) -> Column:
@@ -58,24 +68,35 @@ def _partition_filter(part_cols: Sequence[str], values: Sequence[tuple]) -> Colu
     return keys.isin(lits)
 
 
-def erase_subjects(spark: SparkSession, table: str, key: str | Column, ids: Sequence) -> int:
+def erase_subjects(spark: SparkSession, table: str, key: str | Column, ids: Sequence | DataFrame) -> int:
     """Remove every row whose ``key`` is one of ``ids``; rows with a null key stay.
 
-    Only partitions holding a subject are rewritten; partitions left empty are
+    ``ids`` is a list of values or a one-column DataFrame of them (for bulk
+    erasures, matched by a semi/anti join instead of a literal list).  Only
+    partitions holding a subject are rewritten; partitions left empty are
     removed.  Returns the number of partitions touched.
     """
     part_cols = partition_columns(spark, table)
     key_col = F.col(key) if isinstance(key, str) else key
-    subject = key_col.isin(list(ids))
     df = spark.table(table)
     if not part_cols:
         raise ValueError(f"{table} is not partitioned")
-    # One row per affected partition: bounded by the partition count.
-    affected = [tuple(r) for r in df.where(subject).select(*part_cols).distinct().collect()]
-    if not affected:
-        return 0
-    in_affected = _partition_filter(part_cols, affected)
-    kept = df.where(in_affected).where(~F.coalesce(subject, F.lit(False)))
+    if isinstance(ids, DataFrame):
+        subjects = bounded_broadcast(ids.select(ids.columns[0]).distinct().toDF("_subject"))
+        keyed = df.withColumn("_key", key_col)
+        hits = keyed.join(subjects, keyed["_key"] == subjects["_subject"], "left_semi")
+        # One row per affected partition: bounded by the partition count.
+        affected = [tuple(r) for r in hits.select(*part_cols).distinct().collect()]
+        if not affected:
+            return 0
+        scoped = keyed.where(_partition_filter(part_cols, affected))
+        kept = scoped.join(subjects, scoped["_key"] == subjects["_subject"], "left_anti").drop("_key")
+    else:
+        subject = key_col.isin(list(ids))
+        affected = [tuple(r) for r in df.where(subject).select(*part_cols).distinct().collect()]
+        if not affected:
+            return 0
+        kept = df.where(_partition_filter(part_cols, affected)).where(~F.coalesce(subject, F.lit(False)))
     staged = kept.checkpoint(eager=True)
     remaining = {tuple(r) for r in staged.select(*part_cols).distinct().collect()}
     _overwrite_partitions(spark, table, staged)

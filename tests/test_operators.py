@@ -91,3 +91,31 @@ def test_user_functions(spark):
     assert (out.double, out.half) == (8.0, 2.0)
     inline = udfs.apply_inline_udf(df, lambda s: (s or "") + "|", "string", "s", "o").collect()
     assert [r.o for r in inline] == ["a|", "|"]
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark):
+    small = spark.createDataFrame([(1, "a")], "k int, v string")
+    plan = relational.bounded_broadcast(small)._jdf.queryExecution().logical().toString()
+    assert "broadcast" in plan.lower()
+    wide = spark.createDataFrame([(1, "x" * 1000)], "k int, v string")
+    plan = relational.bounded_broadcast(wide, max_bytes=100)._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in plan.lower()
+    many = spark.range(20)
+    plan = relational.bounded_broadcast(many, max_rows=10)._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in plan.lower()
+
+
+def test_erase_subjects_by_frame_and_list(spark, scratch):
+    from tessera.tables.maintenance import erase_subjects
+    rows = [(1, "a", "2024-01-01"), (2, "b", "2024-01-01"), (3, "a", "2024-01-02"), (4, None, "2024-01-02"),
+            (5, "c", "2024-01-03")]
+    df = spark.createDataFrame(rows, "id int, who string, d string")
+    df.write.partitionBy("d").option("path", f"{scratch}/t").saveAsTable("erase_frame_test")
+    ids = spark.createDataFrame([("a",), ("a",), ("c",)], "who string")
+    assert erase_subjects(spark, "erase_frame_test", "who", ids) == 3
+    left = sorted((r.id, r.d) for r in spark.table("erase_frame_test").collect())
+    assert left == [(2, "2024-01-01"), (4, "2024-01-02")]
+    assert [r.d for r in spark.table("erase_frame_test").select("d").distinct().collect()].count("2024-01-03") == 0
+    import os
+    assert not os.path.exists(f"{scratch}/t/d=2024-01-03")
+    assert erase_subjects(spark, "erase_frame_test", "who", ["a", "c"]) == 0
