@@ -37,6 +37,12 @@ def random_forest(features: str = "features", label: str = "label", trees: int =
     return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=trees, maxBins=bins, seed=seed)
 
 
+def fit_random_forest(train: DataFrame, features: str = "features", label: str = "label", trees: int = 10,
+                      bins: int = 40, seed: int = 42):
+    """Random-forest classifier; ``bins`` must cover the largest categorical feature."""
+    return random_forest(features, label, trees, bins, seed).fit(train)
+
+
 def als(user: str, item: str, rating: str, rank: int, max_iter: int = 5, reg: float = 0.1, seed: int = 42) -> ALS:
     """Explicit-feedback factorisation; cold-start rows are dropped at scoring."""
     return ALS(userCol=user, itemCol=item, ratingCol=rating, rank=rank, maxIter=max_iter, regParam=reg,
@@ -160,3 +166,28 @@ def classification_accuracy(df: DataFrame, label: str = "label", prediction: str
 
 def rmse_evaluator(label: str, prediction: str = "prediction") -> RegressionEvaluator:
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="rmse")
+
+
+def persist_and_score(model, path: str, df: DataFrame) -> DataFrame:
+    """Save a fitted pipeline model (overwriting), reload it and score ``df`` with the reloaded copy."""
+    from pyspark.ml import PipelineModel
+
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path).transform(df)
+
+
+def export_predictions(scored: DataFrame, path: str, columns: list[str], labels: list[str] | None = None,
+                       probability: str = "probability") -> None:
+    """Flat CSV of predictions: vectors become one plain column per class probability."""
+    from pyspark.ml.functions import vector_to_array
+
+    probs = vector_to_array(F.col(probability))
+    names = labels or [str(i) for i in range(len(scored.select(probability).first()[0]))]
+    flat = scored.select(*columns, *[probs[i].alias(f"probability_{n}") for i, n in enumerate(names)])
+    flat.write.mode("overwrite").option("header", True).csv(path)
+
+
+def stream_score(model, stream: DataFrame, prediction: str = "prediction") -> DataFrame:
+    """Apply a fitted model to a stream; rows it cannot score (NaN or null) are dropped."""
+    scored = model.transform(stream)
+    return scored.where(F.col(prediction).isNotNull() & ~F.isnan(F.col(prediction)))

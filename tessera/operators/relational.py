@@ -121,6 +121,28 @@ def rating_summary(df: DataFrame, item: str, user: str, rating: str,
     return df.groupBy(item).agg(F.count(F.col(user)).alias(count_name), F.avg(F.col(rating)).alias(avg_name))
 
 
+def weekly_distinct(df: DataFrame, key: str, ts: str, name: str = "WAU") -> DataFrame:
+    """Exact distinct non-null ``key`` values per ISO week (week-based year and week number).
+
+    Planned as two aggregations: (week, key) pairs are combined map-side
+    first, so a key with very many rows costs one row per week.
+    """
+    week_year = F.extract(F.lit("YEAROFWEEK"), F.col(ts)).cast("int")
+    return (df.groupBy(week_year.alias("year"), F.weekofyear(ts).alias("week"))
+              .agg(F.count_distinct(F.col(key)).alias(name)))
+
+
+def calendar_averages(df: DataFrame, keys: Sequence[str], ts: Column, measures: dict[str, Column]) -> DataFrame:
+    """Means of ``measures`` (output name to expression) per key and calendar hour.
+
+    Groups are (keys, hour, day, month, year) of ``ts`` in the session zone;
+    nulls in keys or time form groups of their own.
+    """
+    parts = {"hour": F.hour(ts), "day": F.dayofmonth(ts), "month": F.month(ts), "year": F.year(ts)}
+    grouped = df.groupBy(*[F.col(k) for k in keys], *[v.alias(k) for k, v in parts.items()])
+    return grouped.agg(*[F.avg(expr).alias(name) for name, expr in measures.items()])
+
+
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.expressions import convert_temperature, from_epoch_millis
+from tessera.operators.relational import calendar_averages
 from tessera.session import scratch_path, table_name, use_utc
 from tessera.sinks.files import write_partitioned
 from tessera.sources import schemas
@@ -45,15 +46,12 @@ def climate_by_country_hour(readings: DataFrame) -> DataFrame:
     """Mean humidity and temperature (as given, and converted) per country and UTC hour."""
     ts = F.timestamp_seconds(F.floor(F.col("timestamp") / 1000))
     temp = F.col("temp").cast("double")
-    keyed = readings.select(F.col("cn").alias("country_name"), F.hour(ts).alias("hour"),
-                            F.dayofmonth(ts).alias("day"), F.month(ts).alias("month"), F.year(ts).alias("year"),
-                            F.col("humidity").cast("double").alias("humidity"), temp.alias("temp"))
-    return keyed.groupBy("country_name", "hour", "day", "month", "year").agg(
-        F.avg("humidity").alias("avg_country_humidty"),
-        F.avg("temp").alias("avg_country_temp_celcius"),
-        F.avg(F.col("temp") * 9.0 / 5.0 + 32.0).alias("avg_country_temp_farhenheit"),
-        F.avg(F.col("temp") + 273.15).alias("avg_country_temp_kelvin"),
-    )
+    return calendar_averages(readings.withColumnRenamed("cn", "country_name"), ["country_name"], ts, {
+        "avg_country_humidty": F.col("humidity").cast("double"),
+        "avg_country_temp_celcius": temp,
+        "avg_country_temp_farhenheit": temp * 9.0 / 5.0 + 32.0,
+        "avg_country_temp_kelvin": temp + 273.15,
+    })
 
 
 def sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,3 +68,8 @@ def register_external_table(spark: SparkSession, name: str, location: str, fmt:
 def recover_partitions(spark: SparkSession, name: str) -> None:
     """Make partition directories written outside the catalog visible."""
     spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
+def write_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
+    """Save ``df`` as the managed table ``name`` (``db.table`` allowed)."""
+    df.write.format(fmt).mode(mode).saveAsTable(name)

@@ -119,3 +119,28 @@ def test_erase_subjects_by_frame_and_list(spark, scratch):
     import os
     assert not os.path.exists(f"{scratch}/t/d=2024-01-03")
     assert erase_subjects(spark, "erase_frame_test", "who", ["a", "c"]) == 0
+
+
+def test_weekly_distinct_keeps_years_apart(spark):
+    # made-up events around a year end: 2024-12-30 is ISO week 1 of 2025
+    rows = [("a", "2024-12-30 10:00:00"), ("b", "2025-01-02 10:00:00"), ("a", "2024-01-03 10:00:00"),
+            ("a", "2024-01-04 11:00:00"), (None, "2024-01-04 12:00:00")]
+    df = spark.createDataFrame(rows, "k string, t string").withColumn("t", F.to_timestamp("t"))
+    got = sorted(tuple(r) for r in relational.weekly_distinct(df, "k", "t").collect())
+    assert got == [(2024, 1, 1), (2025, 1, 2)]
+
+
+def test_persist_and_score_round_trip(spark, scratch):
+    from pyspark.ml import Pipeline
+    from tessera.ml.features import assemble_features
+    from tessera.ml.models import export_predictions, persist_and_score, random_forest
+    # made-up points with a planted rule: label is 1 when x > 0
+    rows = [(float(x), float(x % 3), 1.0 if x > 0 else 0.0) for x in range(-20, 20)]
+    df = spark.createDataFrame(rows, "x double, y double, label double")
+    model = Pipeline(stages=[assemble_features(["x", "y"]), random_forest(trees=3)]).fit(df)
+    before = model.transform(df).select("x", "prediction").collect()
+    after = persist_and_score(model, f"{scratch}/model", df)
+    assert sorted(before) == sorted(after.select("x", "prediction").collect())
+    export_predictions(after, f"{scratch}/csv", ["x", "prediction"], ["zero", "one"])
+    back = spark.read.option("header", True).csv(f"{scratch}/csv")
+    assert back.columns == ["x", "prediction", "probability_zero", "probability_one"] and back.count() == 40
