@@ -100,18 +100,32 @@ def stream_replace_files(stream: DataFrame, path: str, checkpoint: str, mode: st
     return writer.start()
 
 
-def partitioned_batch_writer(path: str, by: Sequence[str], fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
+def partitioned_batch_writer(path: str, by: Sequence[str], fmt: str = "parquet",
+                             table: str | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch under its own batch partition.
 
     Batch ``n`` writes ``<by...>/ingest_batch=n`` with dynamic partition
     overwrite, so a replay of batch ``n`` after a failure replaces its own
-    output and nothing else.
+    output and nothing else.  With ``table``, the partitions the batch wrote
+    are added to that catalog table, so readers see them without listing
+    the whole table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-              .write.format(fmt).mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*by, BATCH_COLUMN).save(path))
+        rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).persist()
+        try:
+            (rows.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(*by, BATCH_COLUMN).save(path))
+            if table:
+                # One row per partition written by this batch.
+                parts = rows.select(*by).distinct().collect()
+                specs = " ".join(
+                    "PARTITION (" + ", ".join(
+                        f"`{c}` = '{v}'" for c, v in zip(by, r)) + f", `{BATCH_COLUMN}` = {batch_id})"
+                    for r in parts if all(v is not None for v in r))
+                if specs:
+                    rows.sparkSession.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+        finally:
+            rows.unpersist()
     return write
 
 

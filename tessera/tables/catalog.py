@@ -65,9 +65,17 @@ def register_external_table(spark: SparkSession, name: str, location: str, fmt:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {cols} USING {fmt}{parts} LOCATION '{location}'")
 
 
-def recover_partitions(spark: SparkSession, name: str) -> None:
-    """Make partition directories written outside the catalog visible."""
-    spark.sql(f"MSCK REPAIR TABLE {name}")
+def recover_partitions(spark: SparkSession, name: str, missing_ok: bool = False) -> None:
+    """Make partition directories written outside the catalog visible.
+
+    With ``missing_ok`` a table whose location does not exist yet has
+    nothing to recover and is left as it is.
+    """
+    try:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    except Exception as err:  # the JVM error type depends on the file system
+        if not (missing_ok and "does not exist" in str(err)):
+            raise
 
 
 def write_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
