@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import corpus, flights, sensors
 from tests.oracle import assert_matches
