@@ -54,3 +54,15 @@ def test_classifier_beats_majority_and_reloads(spark, sf001):
     bad = scored.where((F.abs(F.col("probability_pass") + F.col("probability_run") - 1) > 1e-9)
                        | ((F.col("probability_pass") > F.col("probability_run")) != (F.col("prediction") == "pass")))
     assert bad.count() == 0
+
+
+def test_split_share_per_season_at_larger_scale(spark):
+    import os
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    keyed = plays.split_plays(spark, data).join(
+        plays.read_plays(spark, data).select("game_id", "play_id", "season").distinct(), ["game_id", "play_id"])
+    share = F.avg((F.col("split") == "train").cast("double"))
+    assert abs(keyed.agg(share).first()[0] - 0.7) <= 0.02
+    for row in keyed.groupBy("season").agg(F.count(F.lit(1)).alias("n"), share.alias("s")).collect():
+        if row.n >= 1000:
+            assert abs(row.s - 0.7) <= 0.05
