@@ -66,3 +66,19 @@ def test_split_share_per_season_at_larger_scale(spark):
     for row in keyed.groupBy("season").agg(F.count(F.lit(1)).alias("n"), share.alias("s")).collect():
         if row.n >= 1000:
             assert abs(row.s - 0.7) <= 0.05
+
+
+def test_recommendations_rank_streamed_scores(spark, sf001, scratch):
+    out = plays.recommend_play_situations(spark, plays.read_plays(spark, sf001), sf001, "plays.parquet",
+                                          f"{scratch}/scores", f"{scratch}/ckpt", k=3)
+    got = {(r.uniquePlayTypeID, r.uniquePlayerID): (r.rank, r.predicted_rating) for r in out.collect()}
+    scores = spark.read.parquet(f"{scratch}/scores").toPandas()
+    means = scores.groupby(["uniquePlayTypeID", "uniquePlayerID"], as_index=False)["prediction"].mean()
+    want = {}
+    for situation, group in means.groupby("uniquePlayTypeID"):
+        ordered = group.sort_values(["prediction", "uniquePlayerID"], ascending=[False, True]).head(3)
+        for rank, row in enumerate(ordered.itertuples(), start=1):
+            want[(situation, row.uniquePlayerID)] = (rank, row.prediction)
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in got)
+    assert not spark.streams.active
