@@ -32,17 +32,22 @@ def dense_row_ids(df: DataFrame, order: Sequence[str], name: str = "row_id",
                   num_partitions: int | None = None) -> DataFrame:
     """Number rows 1..n consecutively in ``order`` without a single-task window.
 
-    Rows are range-partitioned on the order keys and sorted within each
-    partition, then checkpointed so the layout is fixed.  A per-partition
-    count (one row per partition) gives each partition its starting offset,
-    and a row's id is that offset plus its index inside the partition, read
-    from ``monotonically_increasing_id`` (partition index in the upper bits,
-    row index in the lower 33 bits).  All work stays distributed; only the
-    offsets table, bounded by the partition count, is broadcast.
+    Rows are range-partitioned on the order keys (plus a per-row
+    tie-breaker, so one very frequent key is split over several partitions)
+    and sorted within each partition, then checkpointed so the layout is
+    fixed.  A per-partition count (one row per partition) gives each
+    partition its starting offset, and a row's id is that offset plus its
+    index inside the partition, read from ``monotonically_increasing_id``
+    (partition index in the upper bits, row index in the lower 33 bits).
+    All work stays distributed; only the offsets table, bounded by the
+    partition count, is broadcast.
     """
-    keys = [F.col(k) for k in order]
-    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-    ranged = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
+    # A per-row tie-breaker lets the range partitioner split a key that holds
+    # very many rows over several partitions (equal keys may take any order).
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    keys = [F.col(k) for k in order] + [F.col("_tie")]
+    ranged = tied.repartitionByRange(num_partitions, *keys) if num_partitions else tied.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys).drop("_tie").checkpoint(eager=True)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -83,3 +83,16 @@ def test_url_domain_function_same_from_sql_and_columns(spark, sf001):
     posts.url_table(posts.read_posts(spark, sf001)).createOrReplaceTempView("post_links")
     via_sql = spark.sql("SELECT tweetID, expandedURL, url_domain(expandedURL) AS domain FROM post_links")
     assert via_api.exceptAll(via_sql).count() == 0 and via_sql.exceptAll(via_api).count() == 0
+
+
+def test_dense_ids_split_a_hot_key(spark):
+    from tessera.operators.windows import dense_row_ids
+    # made-up ids: one value holds a third of all rows
+    df = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
+    out = dense_row_ids(df, ["k"], num_partitions=6)
+    rows = out.collect()
+    assert sorted(r.row_id for r in rows) == list(range(1, 3001))
+    ordered = [r.k for r in sorted(rows, key=lambda r: r.row_id)]
+    assert ordered == sorted(ordered)
+    sizes = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in sizes) < 1000
