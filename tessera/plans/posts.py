@@ -7,6 +7,8 @@ notices, and unnest hashtags and links with generators.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from tessera.sources import schemas
 from tessera.sources.files import read_landed, scan_file
 from tessera.streaming.streams import run_to_completion, stream_files, stream_to_files
 
+log = logging.getLogger(__name__)
+
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed post records (deletion notices included) through the declared schema."""
@@ -183,7 +187,9 @@ def ingest_incremental(spark: SparkSession, source_dir: str, glob: str, target:
 def ingest_posts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "ingest_posts_incremental", data_dir)
     table = table_name("flat_posts", data_dir)
-    ingest_incremental(spark, data_dir.rstrip("/"), "posts.parquet", f"{root}/table", f"{root}/checkpoint", table)
+    rows = ingest_incremental(spark, data_dir.rstrip("/"), "posts.parquet", f"{root}/table", f"{root}/checkpoint",
+                              table)
+    log.info("flat post table %s holds %d rows", table, rows)
     return spark.table(table)
 
 
