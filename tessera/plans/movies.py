@@ -48,8 +48,9 @@ def top_rated_movies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 def split_ratings(ratings: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Seeded disjoint 60/20/20 train, test and validation split, independent of layout."""
     labelled = split_by_key(ratings, RATING_COLUMNS, [0.6, 0.2, 0.2], seed, ["train", "test", "validation"])
-    parts = tuple(labelled.where(F.col("split") == name).drop("split") for name in ("train", "test", "validation"))
-    return parts  # type: ignore[return-value]
+    train, test, validation = (labelled.where(F.col("split") == name).drop("split")
+                               for name in ("train", "test", "validation"))
+    return train, test, validation
 
 
 def recommender_report(spark: SparkSession, ratings: DataFrame, movies: DataFrame | None = None,
