@@ -26,6 +26,7 @@ def test_post_jobs_match_sql(spark, sf001, job, sql):
 
 def test_url_domain_edge_cases(spark):
     from tessera.functions.expressions import url_domain
+    # made-up links covering each part of the domain rule
     rows = [
         ("https://www.a.com/x", "a.com"), ("http://sub.a.com:8080?q", "sub.a.com:8080"),
         ("https://a.com#frag", "a.com"), ("a.com/x", None), ("HTTPS://a.com", None),
@@ -38,6 +39,7 @@ def test_url_domain_edge_cases(spark):
 
 def test_post_time_applies_offset_and_tolerates_junk(spark):
     from tessera.functions.expressions import parse_post_time
+    # made-up timestamps, one deliberately malformed
     df = spark.createDataFrame([("Tue Mar 05 10:11:12 +0130 2024",), ("garbage",), (None,)], "c string")
     got = [r.t for r in df.select(parse_post_time("c").alias("t")).collect()]
     assert str(got[0]) == "2024-03-05 08:41:12" and got[1] is None and got[2] is None
