@@ -1 +1 @@
-
+"""Column expressions and generators, all native Spark expressions."""

@@ -1 +1 @@
-
+"""MLlib feature encoding, models, evaluation and image featurisation."""

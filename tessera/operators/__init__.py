@@ -1 +1 @@
-
+"""DataFrame operators: cleaning, joins, aggregates, windows, text, user functions."""

@@ -82,8 +82,12 @@ def score_rating_stream(model: BiasedFactorModel, stream: DataFrame) -> DataFram
 
 
 def stream_score_ratings(spark: SparkSession, data_dir: str, rank: int = 8) -> DataFrame:
-    """Fit on the training split, then score every landed rating as a stream."""
-    root = scratch_path(spark, "stream_score_ratings", data_dir)
+    """Fit on the training split, then score every landed rating as a stream.
+
+    The model is refitted on every run, so each run scores the stream from
+    its start with a checkpoint of its own.
+    """
+    root = scratch_path(spark, "stream_score_ratings", data_dir, unique=True)
     train, _, _ = split_ratings(read_ratings(spark, data_dir))
     model = fit_biased_als(train, "userID", "movieID", "rating", rank, seed=ALS_SEED)
     stream = stream_files(spark, data_dir.rstrip("/"), "parquet", schemas.RATINGS, glob="ratings.parquet")

@@ -1 +1 @@
-
+"""Structured Streaming sources, windows and sinks."""
