@@ -391,7 +391,7 @@ WITH ok AS (SELECT * FROM player_weeks WHERE status = 200),
 latest AS (SELECT arg_max(request_id, fetched_at) AS request_id FROM ok GROUP BY season, week, position),
 bodies AS (
   SELECT o.request_id, o.season, o.week, timezone('UTC', o.fetched_at) AS fetched_at,
-         TRY_CAST(json(o.body) AS VARCHAR) AS body
+         CASE WHEN json_valid(o.body) THEN o.body END AS body
   FROM ok o JOIN latest l ON o.request_id = l.request_id),
 players AS (
   SELECT request_id, season, week, fetched_at,
