@@ -36,21 +36,28 @@ def departure_time(year: str = "year", month: str = "month", day: str = "dayOfMo
     return F.timestamp_seconds(day_start + minutes * 60)
 
 
-def delay_windows(stream: DataFrame, size: str = WINDOW, delay: str = WATERMARK) -> DataFrame:
-    """Mean delays per tumbling event-time window and route, with a watermark."""
-    timed = stream.select(*ROUTE_KEYS, departure_time().alias("event_time"),
+def delay_windows(stream: DataFrame, size: str = WINDOW, delay: str = WATERMARK,
+                  arrival_time: bool = False) -> DataFrame:
+    """Mean delays per tumbling window and route, with a watermark.
+
+    Windows follow the scheduled departure (event time) by default; with
+    ``arrival_time`` they follow the processing time at which rows arrive,
+    in which case no row is ever late.
+    """
+    when = F.current_timestamp() if arrival_time else departure_time()
+    timed = stream.select(*ROUTE_KEYS, when.alias("event_time"),
                           try_number("arrDelay").alias("arr_delay"), try_number("depDelay").alias("dep_delay"))
     return stream_tumbling_avg(timed, "event_time", size, ROUTE_KEYS,
                                {"avg_arr_delay": "arr_delay", "avg_dep_delay": "dep_delay"}, delay=delay)
 
 
 def run_delay_windows(spark: SparkSession, source_dir: str, glob: str, out: str, checkpoint: str,
-                      fmt: str = "csv", header: bool = True) -> DataFrame:
+                      fmt: str = "csv", header: bool = True, arrival_time: bool = False) -> DataFrame:
     """Stream landed flight files through the windowed means; append closed windows to files."""
     use_utc(spark)
     options = {"header": header} if fmt == "csv" else {}
     stream = stream_files(spark, source_dir, fmt, schemas.FLIGHTS, glob=glob, **options)
-    run_to_completion(stream_to_files(delay_windows(stream), out, checkpoint))
+    run_to_completion(stream_to_files(delay_windows(stream, arrival_time=arrival_time), out, checkpoint))
     return spark.read.parquet(out)
 
 

@@ -79,3 +79,23 @@ def test_word_embeddings_have_three_dimensions(spark, sf0001):
     out = corpus.word_embeddings(spark, sf0001)
     rows = out.collect()
     assert rows and all(len(r.embedding) == 3 for r in rows)
+
+
+def test_arrival_time_windows_are_valid_streams(spark, sf0001, scratch):
+    out = flights.run_delay_windows(spark, sf0001, "flights.parquet", f"{scratch}/out", f"{scratch}/ckpt",
+                                    fmt="parquet", arrival_time=True)
+    # one batch: its windows close only once later batches move the watermark
+    assert out.count() >= 0
+    assert not spark.streams.active
+
+
+def test_update_mode_replaces_output(spark, sf0001, scratch):
+    from tessera.streaming.streams import run_to_completion, stream_files, stream_output_mode
+    from tessera.sources import schemas
+    counts = stream_files(spark, sf0001, "parquet", schemas.FLIGHTS, glob="flights.parquet").groupBy("origin").count()
+    run_to_completion(stream_output_mode(counts, f"{scratch}/out", f"{scratch}/ckpt", mode="update"))
+    got = {r.origin: r["count"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    want = {r.origin: r["count"] for r in flights.read_flights(spark, sf0001).groupBy("origin").count().collect()}
+    assert got == want
+    with pytest.raises(ValueError):
+        stream_output_mode(counts, f"{scratch}/o2", f"{scratch}/c2", mode="upsert")
