@@ -34,6 +34,7 @@ def fit_multinomial(train: DataFrame, features: str = "features", label: str = "
 
 def random_forest(features: str = "features", label: str = "label", trees: int = 10, bins: int = 40,
                   seed: int = 42) -> RandomForestClassifier:
+    """Random-forest classifier with a fixed seed."""
     return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=trees, maxBins=bins, seed=seed)
 
 
@@ -50,6 +51,7 @@ def als(user: str, item: str, rating: str, rank: int, max_iter: int = 5, reg: fl
 
 
 def fit_als(train: DataFrame, user: str, item: str, rating: str, rank: int, **kw) -> ALSModel:
+    """Fit an explicit-feedback ALS model."""
     return als(user, item, rating, rank, **kw).fit(train)
 
 
@@ -165,6 +167,7 @@ def classification_accuracy(df: DataFrame, label: str = "label", prediction: str
 
 
 def rmse_evaluator(label: str, prediction: str = "prediction") -> RegressionEvaluator:
+    """RMSE evaluator over a label and a prediction column."""
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="rmse")
 
 

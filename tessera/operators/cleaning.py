@@ -48,6 +48,7 @@ def tag_constant(df: DataFrame, name: str, value) -> DataFrame:
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Remove helper or vector columns."""
     return df.drop(*names)
 
 
@@ -57,6 +58,7 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
 
 
 def filter_any_of(df: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """Rows whose ``column`` equals one of ``values``."""
     return df.where(F.col(column).isin(list(values)))
 
 
@@ -73,6 +75,7 @@ def exclude_entity(df: DataFrame, columns: Sequence[str], value, how: str = "and
 
 
 def filter_not_null(df: DataFrame, column: str | Column) -> DataFrame:
+    """Rows where ``column`` is not null."""
     c = F.col(column) if isinstance(column, str) else column
     return df.where(c.isNotNull())
 
@@ -119,7 +122,7 @@ def split_by_key(df: DataFrame, keys: Sequence[str], weights: Sequence[float], s
     """Label rows with a split chosen only from their key and a seed.
 
     The split is a pure function of the key, so it is the same in every run,
-    partitioning and row order.  Uses 64-bit hashing into 10,000 buckets.
+    partitioning and row order.  Uses 64-bit hashing into 1,000,000 buckets.
     """
     names = list(names or [f"part{i}" for i in range(len(weights))])
     total = float(sum(weights))

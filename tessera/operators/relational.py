@@ -47,6 +47,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
 
 def join_inner(left: DataFrame, right: DataFrame, condition: Column | str | Sequence[str]) -> DataFrame:
+    """Inner join on ``condition``; both key columns survive."""
     return left.join(right, condition, "inner")
 
 
@@ -107,6 +108,7 @@ def normalize_roles(facts: DataFrame, lookup: DataFrame, roles: Sequence[str], r
 
 
 def count_rows(df: DataFrame) -> DataFrame:
+    """One row holding the row count."""
     return df.agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -144,6 +146,7 @@ def calendar_averages(df: DataFrame, keys: Sequence[str], ts: Column, measures:
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct combinations of ``columns``."""
     return df.select(*columns).distinct()
 
 
@@ -153,6 +156,7 @@ def build_dimension(df: DataFrame, id_col: str, attributes: Sequence[str]) -> Da
 
 
 def sort_by(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | bool = True) -> DataFrame:
+    """Global sort with per-key directions."""
     return df.orderBy(*keys, ascending=ascending if isinstance(ascending, bool) else list(ascending))
 
 

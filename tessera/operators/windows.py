@@ -15,11 +15,13 @@ def position_in_group(df: DataFrame, by: Sequence[str], order: Sequence[str | Co
 
 def previous_value(df: DataFrame, column: str, by: Sequence[str], order: Sequence[str | Column],
                    name: str, default=None) -> DataFrame:
+    """Previous value of ``column`` within each group, or ``default``."""
     return df.withColumn(name, F.lag(column, 1, default).over(Window.partitionBy(*by).orderBy(*order)))
 
 
 def next_value(df: DataFrame, column: str, by: Sequence[str], order: Sequence[str | Column],
                name: str, default=None) -> DataFrame:
+    """Next value of ``column`` within each group, or ``default``."""
     return df.withColumn(name, F.lead(column, 1, default).over(Window.partitionBy(*by).orderBy(*order)))
 
 

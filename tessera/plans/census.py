@@ -24,6 +24,7 @@ SPLIT_SEED = 100
 
 
 def read_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed census table."""
     return read_landed(spark, data_dir, "census")
 
 
@@ -46,11 +47,13 @@ def feature_pipeline(df: DataFrame, label: str = LABEL) -> Pipeline:
 
 
 def census_feature_vectors(census: DataFrame) -> DataFrame:
+    """Frequency-indexed one-hot categories then numeric columns, fitted on all rows, as plain arrays."""
     model = feature_pipeline(census).fit(census)
     return model.transform(census).select(vector_to_array("features").alias("features"), F.col("label"))
 
 
 def census_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature vector and label index for every census row."""
     return census_feature_vectors(read_census(spark, data_dir))
 
 
@@ -81,6 +84,7 @@ def income_predictions(census: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataF
 
 
 def income_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows of the income classifier with prediction, its probability and a correctness label."""
     return income_predictions(read_census(spark, data_dir))[0]
 
 

@@ -25,6 +25,7 @@ ROUTE_KEYS = ("year", "month", "uniqueCarrier", "origin", "dest")
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed flights table through the declared schema."""
     return read_landed(spark, data_dir, "flights", schemas.FLIGHTS)
 
 
@@ -70,6 +71,7 @@ def stamped_flights(spark: SparkSession, source_dir: str, glob: str, out: str, c
 
 
 def stamp_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed flight row plus the processing time of the micro-batch that read it."""
     root = scratch_path(spark, "stamp_arrival_time", data_dir, unique=True)
     return stamped_flights(spark, data_dir.rstrip("/"), "flights.parquet", f"{root}/out", f"{root}/_checkpoint")
 
@@ -96,6 +98,7 @@ def flights_via_shared_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flights_na_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights with every text cell exactly 'NA' turned into null."""
     return null_if_equals(read_flights(spark, data_dir), "NA")
 
 

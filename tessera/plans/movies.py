@@ -24,22 +24,27 @@ RANKS = (4, 8, 12)
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed ratings through the declared schema."""
     return read_landed(spark, data_dir, "ratings", schemas.RATINGS)
 
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed movie titles and genres."""
     return read_landed(spark, data_dir, "movies", schemas.MOVIES)
 
 
 def movie_rating_summary(ratings: DataFrame) -> DataFrame:
+    """Rating count (non-null users) and mean rating per movie."""
     return rating_summary(ratings, "movieID", "userID", "rating")
 
 
 def rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count and mean rating per movie."""
     return movie_rating_summary(read_ratings(spark, data_dir))
 
 
 def top_rated_movies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The twenty most rated movies with titles, ordered by mean rating."""
     summary = movie_rating_summary(read_ratings(spark, data_dir))
     top = top_rated_items(summary, read_movies(spark, data_dir), "movieID", "userCount", "avgRating", k)
     return top.select("movieID", "title", "genre", "userCount", "avgRating")
@@ -71,6 +76,7 @@ def recommender_report(spark: SparkSession, ratings: DataFrame, movies: DataFram
 
 
 def movie_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and test error of rank-4, 8 and 12 factorisations; the best rank is marked."""
     root = scratch_path(spark, "movie_recommender", data_dir)
     return recommender_report(spark, read_ratings(spark, data_dir), read_movies(spark, data_dir),
                               scored_path=f"{root}/scored_test")

@@ -64,10 +64,12 @@ HELD_OUT_TEAM = "BUT"
 
 
 def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed play-by-play table."""
     return read_landed(spark, data_dir, "plays")
 
 
 def read_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept team-code lookup."""
     return read_landed(spark, data_dir, "team_codes", schemas.TEAM_CODES)
 
 
@@ -86,6 +88,7 @@ def consolidate_season_files(spark: SparkSession, season_files: Mapping[int, str
 
 
 def consolidated_columns(df: DataFrame) -> DataFrame:
+    """The consolidated play columns with their integer types."""
     ints = {c: F.col(c).try_cast("int").alias(c) for c in ("game_id", "play_id", "season", "yards_gained")}
     return df.select(ints["game_id"], ints["play_id"], ints["season"], *TEAM_ROLES,
                      *[f"{r}_name" for r in TEAM_ROLES], "play_type", ints["yards_gained"])
@@ -100,6 +103,7 @@ def play_features_table(plays: DataFrame) -> DataFrame:
 
 
 def play_features_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's cleaned 19-column table of run and pass plays."""
     return play_features_table(read_plays(spark, data_dir))
 
 
@@ -172,12 +176,14 @@ def score_with_saved_model(model_path: str, features: DataFrame) -> DataFrame:
 
 
 def train_play_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-set predictions of the run-or-pass forest (model saved and CSV exported)."""
     root = scratch_path(spark, "train_play_classifier", data_dir)
     result = train_classifier(play_features_cleaned(spark, data_dir), f"{root}/model", f"{root}/predictions")
     return result.predictions
 
 
 def score_plays_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch scores of every cleaned play from the saved and reloaded classifier."""
     root = scratch_path(spark, "score_plays_with_saved_model", data_dir)
     features = play_features_cleaned(spark, data_dir)
     train_classifier(features, f"{root}/model")
@@ -185,10 +191,12 @@ def score_plays_with_saved_model(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def player_combination_id() -> F.Column:
+    """Stable id of the passer, rusher and receiver combination."""
     return composite_key("passer_player_id", "rusher_player_id", "receiver_player_id")
 
 
 def play_situation_id() -> F.Column:
+    """Stable id of the play situation (run and pass plays only)."""
     return conditional_key("play_type", ["defteam", "yardline_100", "qtr", "down", "season"],
                            {"run": ["run_location", "run_gap"], "pass": ["pass_length", "pass_location"]})
 
@@ -206,6 +214,7 @@ def rated_plays(plays: DataFrame) -> DataFrame:
 
 
 def play_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implicit rating weights and both ids for every run and pass play."""
     return rated_plays(read_plays(spark, data_dir)).select(
         *PLAY_KEY, "play_type", "yardsGainedWeight", "touchdownWeight", "overallWeight",
         "uniquePlayerID", "uniquePlayTypeID")
@@ -218,24 +227,29 @@ SITUATION_ATTRIBUTES = ("play_type", "defteam", "yardline_100", "qtr", "down", "
 
 
 def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode table from player-combination id to player ids and names."""
     return distinct_values(rated_plays(read_plays(spark, data_dir)), ["uniquePlayerID", *PLAYER_ATTRIBUTES])
 
 
 def play_situation_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode table from situation id to its attributes."""
     return distinct_values(rated_plays(read_plays(spark, data_dir)), ["uniquePlayTypeID", *SITUATION_ATTRIBUTES])
 
 
 def exclude_team_plays(spark: SparkSession, data_dir: str, team: str = HELD_OUT_TEAM) -> DataFrame:
+    """Plays in which the held-out team is neither on offence nor defence."""
     plays = read_plays(spark, data_dir).select(*PLAY_KEY, "season", "posteam", "defteam", "play_type")
     return exclude_entity(plays, ["posteam", "defteam"], team, how="and")
 
 
 def split_plays(spark: SparkSession, data_dir: str, seed: int = CLASSIFIER_SEED) -> DataFrame:
+    """A keyed, seeded 70/30 train/test label for every play."""
     plays = read_plays(spark, data_dir).select(*PLAY_KEY)
     return split_by_key(plays, PLAY_KEY, [0.7, 0.3], seed, ["train", "test"])
 
 
 def distinct_play_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play types present in each season."""
     return distinct_values(read_plays(spark, data_dir), ["season", "play_type"])
 
 
@@ -353,6 +367,7 @@ def recommend_play_situations(spark: SparkSession, plays: DataFrame, stream_dir:
 
 
 def recommend_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top player combinations per play situation from a tuned recommender over streamed plays."""
     root = scratch_path(spark, "recommend_plays", data_dir, unique=True)
     return recommend_play_situations(spark, read_plays(spark, data_dir), data_dir.rstrip("/"), "plays.parquet",
                                      f"{root}/scores", f"{root}/_checkpoint")
@@ -383,6 +398,7 @@ def player_week_rows(responses: DataFrame) -> DataFrame:
 
 
 def player_week_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per player of the newest successful response for each request."""
     return player_week_rows(read_landed(spark, data_dir, "player_weeks"))
 
 

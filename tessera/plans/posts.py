@@ -41,6 +41,7 @@ def live_posts(raw: DataFrame) -> DataFrame:
 
 
 def post_table(raw: DataFrame) -> DataFrame:
+    """Post table of the relational model."""
     return live_posts(raw).select(
         F.col("id").alias("tweetID"),
         F.col("user.id").alias("userID"),
@@ -63,11 +64,13 @@ def account_table(raw: DataFrame) -> DataFrame:
 
 
 def hashtag_table(raw: DataFrame) -> DataFrame:
+    """Hashtag table: one row per hashtag of each post."""
     posts = live_posts(raw).select(F.col("id").alias("tweetID"), "entities")
     return explode_field(posts, "tweetID", "entities.hashtags.text", "hashtag")
 
 
 def url_table(raw: DataFrame) -> DataFrame:
+    """URL table: one row per link of each post."""
     posts = live_posts(raw).select(F.col("id").alias("tweetID"), "entities")
     return explode_structs(posts, "tweetID", "entities.urls",
                            {"displayURL": "display_url", "expandedURL": "expanded_url", "URL": "url"})
@@ -98,14 +101,17 @@ def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author profile of every post, not deduplicated."""
     return account_table(read_posts(spark, data_dir))
 
 
 def post_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per hashtag of each post."""
     return hashtag_table(read_posts(spark, data_dir))
 
 
 def post_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per link of each post."""
     return url_table(read_posts(spark, data_dir))
 
 
@@ -134,6 +140,7 @@ def trending_domains(spark: SparkSession, data_dir: str, files: int = 4) -> Data
 
 
 def top_domains_per_hour(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten most shared link domains of each hour."""
     use_utc(spark)
     counts = domain_counts(read_posts(spark, data_dir)).where(
         F.col("hour").isNotNull() & F.col("parsedURL").isNotNull())
@@ -145,6 +152,7 @@ def _blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts with a never-null blocklist flag."""
     posts = post_table(read_posts(spark, data_dir)).select("tweetID", "userID", "createdAt", "text")
     return flag_membership(posts, _blocklist(spark, data_dir), "userID", "userID", "maliciousAcct")
 
@@ -158,12 +166,14 @@ def flag_blocklisted_posts(spark: SparkSession, data_dir: str, files: int = 4) -
 
 
 def drop_blocklisted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose author is not on the blocklist."""
     use_utc(spark)
     posts = post_table(read_posts(spark, data_dir))
     return drop_members(posts, _blocklist(spark, data_dir), "userID", "userID")
 
 
 def flat_posts(stream: DataFrame) -> DataFrame:
+    """Flat post rows for incremental loading, deletion notices dropped."""
     return live_posts(stream).select(
         F.col("id").alias("tweet_id"), F.col("text"), F.col("user.screen_name").alias("screen_name"),
         F.col("user.id").alias("user_id"), F.col("lang"))
@@ -185,6 +195,7 @@ def ingest_incremental(spark: SparkSession, source_dir: str, glob: str, target:
 
 
 def ingest_posts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat post table after loading every unseen landed file."""
     root = scratch_path(spark, "ingest_posts_incremental", data_dir)
     table = table_name("flat_posts", data_dir)
     rows = ingest_incremental(spark, data_dir.rstrip("/"), "posts.parquet", f"{root}/table", f"{root}/checkpoint",
@@ -215,6 +226,7 @@ def sql_url_domain_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive 1-based row ids in post-id order."""
     posts = live_posts(read_posts(spark, data_dir)).select(F.col("id").alias("tweetID"))
     return dense_row_ids(posts, ["tweetID"]).select("row_id", "tweetID")
 

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed sensor readings through the declared schema."""
     return read_landed(spark, data_dir, "sensor_readings", schemas.SENSOR_READINGS)
 
 
@@ -38,6 +39,7 @@ def converted_temperatures(readings: DataFrame) -> DataFrame:
 
 
 def convert_sensor_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with Fahrenheit, Kelvin and formatted time."""
     use_utc(spark)
     return converted_temperatures(read_readings(spark, data_dir))
 
@@ -76,6 +78,7 @@ def partitioned_readings_table(spark: SparkSession, readings: DataFrame, locatio
 
 
 def sensor_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per country read through the registered, partitioned readings table."""
     root = scratch_path(spark, "sensor_partitioned_table", data_dir)
     return partitioned_readings_table(spark, read_readings(spark, data_dir), f"{root}/readings",
                                       table_name("sensor_readings_by_country", data_dir))

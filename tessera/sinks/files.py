@@ -41,6 +41,7 @@ def flatten_for_csv(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
+    """CSV with a header; nested columns become JSON text."""
     flatten_for_csv(df).write.mode(mode).option("header", header).csv(path)
 
 

@@ -20,6 +20,7 @@ from tessera.operators.relational import bounded_broadcast
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """Partition columns of a catalog table."""
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
