@@ -58,3 +58,22 @@ def test_income_classifier_beats_majority(spark, sf001):
     assert yes >= majority + 0.02
     assert all(0.5 <= r.probability <= 1 for r in rows)
     assert all((r.correct == "Yes") == (r.prediction == r.income) for r in rows)
+
+
+def test_stream_scores_equal_batch_scores(spark, sf001, scratch):
+    from tessera.ml.models import fit_biased_als
+    from tessera.streaming.streams import run_to_completion, stream_files, stream_to_files
+    from tessera.sources import schemas
+    ratings = movies.read_ratings(spark, sf001)
+    train, test, _ = movies.split_ratings(ratings)
+    model = fit_biased_als(train, "userID", "movieID", "rating", 4, seed=movies.ALS_SEED)
+    test.write.parquet(f"{scratch}/landing")
+    stream = stream_files(spark, f"{scratch}/landing", "parquet", schemas.RATINGS, glob="*.parquet")
+    run_to_completion(stream_to_files(movies.score_rating_stream(model, stream), f"{scratch}/out", f"{scratch}/ckpt"))
+    cols = ["userID", "movieID", "rating", "timestamp", "prediction"]
+    streamed = spark.read.parquet(f"{scratch}/out").select(*cols)
+    batch = movies.score_rating_stream(model, test).select(*cols)
+    key = lambda r: (r.userID, r.movieID, r.rating, r.timestamp)
+    s, b = sorted(streamed.collect(), key=key), sorted(batch.collect(), key=key)
+    assert len(s) == len(b) > 0
+    assert all(key(x) == key(y) and abs(x.prediction - y.prediction) < 1e-6 for x, y in zip(s, b))
