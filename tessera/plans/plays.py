@@ -33,7 +33,7 @@ from tessera.operators.cleaning import (
 )
 from tessera.operators.relational import distinct_values, normalize_roles, top_k_per_group, union_all
 from tessera.operators.windows import dense_row_ids
-from tessera.session import scratch_path
+from tessera.session import scratch_path, use_utc
 from tessera.sinks.files import write_csv
 from tessera.sources import schemas
 from tessera.sources.files import read_landed, scan_csv_inferred
@@ -399,6 +399,7 @@ def player_week_rows(responses: DataFrame) -> DataFrame:
 
 def player_week_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per player of the newest successful response for each request."""
+    use_utc(spark)
     return player_week_rows(read_landed(spark, data_dir, "player_weeks"))
 
 
