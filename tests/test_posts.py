@@ -98,3 +98,11 @@ def test_dense_ids_split_a_hot_key(spark):
     assert ordered == sorted(ordered)
     sizes = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert max(r["count"] for r in sizes) < 1000
+
+
+def test_jobs_pin_utc_whatever_the_session_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_matches(posts.trending_domains(spark, sf001), sf001, posts.TRENDING_DOMAINS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
