@@ -98,7 +98,7 @@ class MergeVocabulary:
         """Merge the segments that are new, compare them with the library and remember them."""
         if len(self.segments) > MAX_REMEMBERED:
             self.segments.clear()
-        new = list(set(segments) - self.segments.keys())
+        new = [s for s in set(segments) if s not in self.segments]
         # The library puts a space before each text; segments therefore follow a separator.
         texts = [self.separator + s if self.separator else s[1:] for s in new]
         lead = len(self.library.encode(self.separator)) if self.separator else 0
