@@ -1,8 +1,9 @@
 """Encoding texts to the ids of a SentencePiece merge vocabulary, and back.
 
 A text is cut where no piece of the vocabulary can reach across, mostly before
-spaces.  Each new segment is merged with an agenda: a heap of adjacent symbol
-pairs, best score first, leftmost first among equals.  The result is compared
+spaces.  Each new segment is merged with an agenda of adjacent symbol pairs,
+best score first, leftmost first among equals: a heap, or for the usual short
+segment the plain list of all pairs' scores.  The result is compared
 with the sentencepiece library's before it is remembered, so every distinct
 segment of every Arrow batch is checked once per worker.
 """
@@ -15,7 +16,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,9 @@ from tessera.llm.text import read_documents, whole_row
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-MAX_REMEMBERED = 400_000  # segments; bounds a worker's memory
+SHORT = 40  # characters
+NEVER = float("inf")
+MAX_REMEMBERED = 800_000  # segments; bounds a worker's memory
 
 
 class MergeVocabulary:
@@ -67,6 +70,26 @@ class MergeVocabulary:
 
     def merge(self, segment: str) -> tuple[int, ...]:
         """Ids of one segment, whose spaces are already written as pieces write them."""
+        out: list[int] = []
+        for symbol in (self._merge_short if len(segment) <= SHORT else self._merge_long)(segment):
+            i = self.ids.get(symbol)
+            out += [i] if i is not None else [self.bytes[f"<0x{b:02X}>"] for b in symbol.encode()]
+        return tuple(out)
+
+    def _merge_short(self, segment: str) -> list[str]:
+        score, symbols = self.scores.get, list(segment)
+        agenda = [score(a + b, NEVER) for a, b in pairwise(segment)]
+        while agenda and (best := min(agenda)) != NEVER:
+            i = agenda.index(best)
+            del agenda[i]
+            symbols[i] += symbols.pop(i + 1)
+            if i < len(agenda):
+                agenda[i] = score(symbols[i] + symbols[i + 1], NEVER)
+            if i:
+                agenda[i - 1] = score(symbols[i - 1] + symbols[i], NEVER)
+        return symbols
+
+    def _merge_long(self, segment: str) -> list[str]:
         scores, symbols, n = self.scores, list(segment), len(segment)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         agenda = [(scores[p], i, p) for i, p in enumerate(map(str.__add__, symbols, symbols[1:])) if p in scores]
@@ -88,11 +111,7 @@ class MergeVocabulary:
                 new = symbols[previous] + pair
                 if new in scores:
                     heappush(agenda, (scores[new], previous, new))
-        out: list[int] = []
-        for symbol in filter(None, symbols):
-            i = self.ids.get(symbol)
-            out += [i] if i is not None else [self.bytes[f"<0x{b:02X}>"] for b in symbol.encode()]
-        return tuple(out)
+        return [s for s in symbols if s]
 
     def learn(self, segments: list[str]) -> None:
         """Merge the segments that are new, compare them with the library and remember them."""
