@@ -136,11 +136,19 @@ def conditional_key(
     return expr
 
 
+#: Written without backslashes, so that it can also stand in SQL text.
+NUMBER_PATTERN = "^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,2})? *$"
+
+
 def label_correctness(label: ColumnOrName, prediction: ColumnOrName) -> Column:
     """'Yes' when prediction equals label, otherwise 'No' (null included)."""
     return F.when(_col(label) == _col(prediction), F.lit("Yes")).otherwise(F.lit("No"))
 
 
 def try_number(c: ColumnOrName) -> Column:
-    """Text to double; anything that is not a whole or decimal number becomes null."""
-    return F.col(c).try_cast("double") if isinstance(c, str) else c.try_cast("double")
+    """Text to double; anything that is not a whole or decimal number becomes null.
+
+    A plain cast would also accept texts such as ``NaN``, ``Infinity``, ``12D`` and ``5f``.
+    """
+    text = _col(c)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from tessera.functions.expressions import try_number
+
 
 def project(df: DataFrame, columns: Sequence[str] | dict[str, str]) -> DataFrame:
     """Column subset; a dict maps output name to source column."""
@@ -92,7 +94,8 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
 
 def cast_numeric(df: DataFrame, columns: Sequence[str], to: str = "double") -> DataFrame:
     """Bulk cast; text that is not a number becomes null instead of failing."""
-    return df.withColumns({c: F.col(c).try_cast(to) for c in columns})
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.withColumns({c: (try_number(c) if c in text else F.col(c)).try_cast(to) for c in columns})
 
 
 def fill_missing(df: DataFrame, value: float = 0, subset: Sequence[str] | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.expressions import try_number
+from tessera.functions.expressions import NUMBER_PATTERN, try_number
 from tessera.operators.cleaning import null_if_equals
 from tessera.session import job_database, scratch_path, table_name, use_utc
 from tessera.sources import schemas
@@ -79,7 +79,8 @@ def stamp_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
 # The transform applied to the shared flights view.
 FLIGHT_DELAYS_SQL = """
 SELECT year, month, dayOfMonth, uniqueCarrier, origin, dest,
-       try_cast(arrDelay AS DOUBLE) AS arr_delay, try_cast(depDelay AS DOUBLE) AS dep_delay
+       CASE WHEN arrDelay RLIKE '{number}' THEN try_cast(arrDelay AS DOUBLE) END AS arr_delay,
+       CASE WHEN depDelay RLIKE '{number}' THEN try_cast(depDelay AS DOUBLE) END AS dep_delay
 FROM global_temp.{view}
 WHERE cancelled = 0
 """
@@ -90,7 +91,7 @@ def flights_via_shared_views(spark: SparkSession, data_dir: str) -> DataFrame:
     src = table_name("flights_raw", data_dir)
     dst = table_name("flight_delays", data_dir)
     publish_shared_view(read_flights(spark, data_dir), src)
-    result = spark.sql(FLIGHT_DELAYS_SQL.format(view=src))
+    result = spark.sql(FLIGHT_DELAYS_SQL.format(view=src, number=NUMBER_PATTERN))
     publish_shared_view(result, dst)
     table = f"{job_database(spark)}.{dst}"
     spark.table(f"global_temp.{dst}").write.mode("overwrite").saveAsTable(table)

@@ -383,10 +383,11 @@ def player_week_rows(responses: DataFrame) -> DataFrame:
     """One row per player of each successful response, latest poll per request parameters.
 
     A request polled again later with the same (season, week, position)
-    keeps only its newest response.  Bodies cut off mid-JSON or holding no
-    players give no rows.  Every statistic becomes its own double column.
+    keeps only its newest readable response.  Bodies cut off mid-JSON or
+    holding no players give no rows.  Every statistic becomes its own double column.
     """
-    ok = responses.where(F.col("status") == 200)
+    readable = F.from_json("body", schemas.PLAYER_WEEK_BODY)["players"].isNotNull()
+    ok = responses.where((F.col("status") == 200) & readable)
     latest = ok.groupBy("season", "week", "position").agg(F.max_by("request_id", "fetched_at").alias("request_id"))
     chosen = ok.join(latest.select("request_id"), "request_id", "left_semi")
     players = flatten_api_payloads(chosen, "body", "players", schemas.PLAYER_WEEK_BODY,
@@ -404,7 +405,7 @@ def player_week_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PLAYER_WEEK_STATS_SQL = f"""
-WITH ok AS (SELECT * FROM player_weeks WHERE status = 200),
+WITH ok AS (SELECT * FROM player_weeks WHERE status = 200 AND json_valid(body)),
 latest AS (SELECT arg_max(request_id, fetched_at) AS request_id FROM ok GROUP BY season, week, position),
 bodies AS (
   SELECT o.request_id, o.season, o.week, timezone('UTC', o.fetched_at) AS fetched_at,

@@ -22,22 +22,27 @@ Schema = StructType | str
 
 OUTPUT_MODES = ("append", "complete", "update")
 BATCH_COLUMN = "ingest_batch"
+NO_FILE_IS_TOO_OLD = "36500d"
 
 
 def stream_files(spark: SparkSession, path: str, fmt: str, schema: Schema, glob: str | None = None,
                  files_per_trigger: int | None = None, view: str | None = None, **options) -> DataFrame:
     """A directory of CSV, JSON, Parquet or ORC files as a stream.
 
-    A schema is required (no inference on streams).  ``glob`` selects files
-    inside the directory; ``files_per_trigger`` admits that many files per
-    micro-batch.  Optionally published as a temp view.
+    A schema is required (no inference on streams).  ``glob`` selects entries
+    of the directory: files, or folders whose part files are then all read.
+    Files count as unseen however old their time stamps are.
+    ``files_per_trigger`` admits that many files per micro-batch.  Optionally
+    published as a temp view.
     """
     fmt = fmt.lower()
     if fmt not in FILE_FORMATS and fmt != "delta":
         raise ValueError(f"unsupported stream format {fmt!r}")
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", NO_FILE_IS_TOO_OLD)
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        # A path with a pattern may name a file or a folder; a plain one must be a folder.
+        pattern = glob if any(c in glob for c in "*?[{") else f"{glob[:-1]}[{glob[-1]}]"
+        path = f"{path.rstrip('/')}/{pattern}"
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     reader = reader.options(**{k: str(v) for k, v in options.items()})
@@ -87,12 +92,18 @@ def stream_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "p
 
 def stream_replace_files(stream: DataFrame, path: str, checkpoint: str, mode: str = "complete",
                          fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
-    """Complete or update output to files: each batch's result replaces the folder."""
+    """Complete or update output to files.
+
+    In complete mode each batch's result replaces the folder.  In update mode a
+    batch holds only the groups that changed; it gets a folder of its own, and
+    :func:`read_updates` returns the newest row of every group.
+    """
     if mode not in OUTPUT_MODES:
         raise ValueError(f"unknown output mode {mode!r}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.format(fmt).mode("overwrite").save(path)
+        target = f"{path}/{BATCH_COLUMN}={batch_id}" if mode == "update" else path
+        batch.write.format(fmt).mode("overwrite").save(target)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
@@ -100,6 +111,14 @@ def stream_replace_files(stream: DataFrame, path: str, checkpoint: str, mode: st
     return writer.start()
 
 
+def read_updates(spark: SparkSession, path: str, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
+    """The newest row of every group that an update-mode stream wrote to ``path``."""
+    rows = spark.read.format(fmt).load(path)
+    values = F.struct(*[c for c in rows.columns if c not in (*keys, BATCH_COLUMN)])
+    newest = rows.groupBy(*keys).agg(F.max_by(values, BATCH_COLUMN).alias("_newest"))
+    return newest.select(*keys, "_newest.*")
+
+
 def partitioned_batch_writer(path: str, by: Sequence[str], fmt: str = "parquet",
                              table: str | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch under its own batch partition.
@@ -144,8 +163,8 @@ def stream_output_mode(stream: DataFrame, path: str, checkpoint: str, mode: str
                        fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
     """Write a stream to files in append, complete or update mode.
 
-    Append uses the exactly-once file sink; complete and update replace the
-    folder with each batch's result, since file sinks cannot rewrite rows.
+    Append uses the exactly-once file sink, which cannot rewrite rows; complete
+    and update go through :func:`stream_replace_files`.
     """
     if mode not in OUTPUT_MODES:
         raise ValueError(f"unknown output mode {mode!r}; expected one of {OUTPUT_MODES}")

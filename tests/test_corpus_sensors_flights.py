@@ -89,7 +89,7 @@ def test_arrival_time_windows_are_valid_streams(spark, sf0001, scratch):
     assert not spark.streams.active
 
 
-def test_update_mode_replaces_output(spark, sf0001, scratch):
+def test_update_mode_writes_all_groups(spark, sf0001, scratch):
     from tessera.streaming.streams import run_to_completion, stream_files, stream_output_mode
     from tessera.sources import schemas
     counts = stream_files(spark, sf0001, "parquet", schemas.FLIGHTS, glob="flights.parquet").groupBy("origin").count()
