@@ -1,22 +1,24 @@
 """Maintenance of partitioned Parquet tables: erase, compact, cluster, audit.
 
-These jobs rewrite only the partitions they must.  Each rewrite is staged
-with ``checkpoint()`` (the shared checkpoint folder), which also cuts the
-lineage to the files being replaced, and then swapped in with Spark's
-dynamic partition overwrite, so every partition is replaced as a unit by the
-write's commit.  A partition left with no rows is removed by a static
+Erasing and compacting rewrite only the partitions they must; clustering
+rewrites all.  Each rewrite is staged as Parquet in the shared checkpoint folder,
+swapped in with Spark's dynamic partition overwrite, and the staged copy is then
+deleted, so no erased row stays behind in it.  If a swap fails, the staged copy
+stays and the error names it.  A partition left with no rows is removed by a static
 ``INSERT OVERWRITE ... PARTITION`` of no rows.  Every job is safe to rerun
 after a failure: a rerun finds only the partitions still needing work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import bounded_broadcast
+from tessera.session import ensure_checkpoint_dir, scratch_path
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
@@ -32,18 +34,35 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _overwrite_partitions(spark: SparkSession, table: str, staged: DataFrame) -> None:
+@contextmanager
+def _staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as files of their own while the table's files are replaced; deleted once that is done."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "staged_partitions", unique=True)
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    except Exception as error:
+        error.add_note(f"the rows to write are still in {path}")
+        raise
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _overwrite_partitions(spark: SparkSession, table: str, staged: DataFrame, max_rows_per_file: int = 0) -> None:
     """Replace exactly the partitions present in ``staged`` with its rows."""
     cols = spark.table(table).columns
-    # Catalog inserts take the overwrite mode from the session, not from
-    # writer options; set it for this statement only.
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
+    # Catalog inserts take these settings from the session, not from writer
+    # options; set them for this statement only.
+    wanted = {"spark.sql.sources.partitionOverwriteMode": "dynamic", "spark.sql.files.maxRecordsPerFile": str(max_rows_per_file)}
+    previous = {key: spark.conf.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         staged.select(*cols).write.insertInto(table, overwrite=True)
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def _drop_partitions(spark: SparkSession, table: str, part_cols: Sequence[str], values: Sequence[tuple]) -> None:
@@ -98,11 +117,11 @@ def erase_subjects(spark: SparkSession, table: str, key: str | Column, ids: Sequ
         if not affected:
             return 0
         kept = df.where(_partition_filter(part_cols, affected)).where(~F.coalesce(subject, F.lit(False)))
-    staged = kept.checkpoint(eager=True)
-    remaining = {tuple(r) for r in staged.select(*part_cols).distinct().collect()}
-    _overwrite_partitions(spark, table, staged)
-    emptied = [vals for vals in affected if vals not in remaining]
-    _drop_partitions(spark, table, part_cols, emptied)
+    with _staged(kept) as staged:
+        remaining = {tuple(r) for r in staged.select(*part_cols).distinct().collect()}
+        _overwrite_partitions(spark, table, staged)
+        emptied = [vals for vals in affected if vals not in remaining]
+        _drop_partitions(spark, table, part_cols, emptied)
     spark.catalog.refreshTable(table)
     return len(affected)
 
@@ -118,28 +137,26 @@ def audit_table_files(spark: SparkSession, table: str) -> DataFrame:
 def compact_table(spark: SparkSession, table: str, max_rows_per_file: int | None = None) -> DataFrame:
     """Rewrite small files so each partition holds one file.
 
-    With ``max_rows_per_file`` a large partition is instead spread over
-    ``ceil(rows / max_rows_per_file)`` files written by as many tasks, so a
-    hot partition never lands on one task.  Only partitions that are not
-    already in their target shape are rewritten.  Returns the audit after.
+    With ``max_rows_per_file`` no file holds more rows than that, and a large
+    partition is written by several tasks, into at most twice as many files as
+    it needs.  Only partitions that are not in that shape yet are rewritten.
+    Returns the audit after.
     """
+    ensure_checkpoint_dir(spark)
     part_cols = partition_columns(spark, table)
-    files = audit_table_files(spark, table)
-    per_part = files.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("files"), F.sum("row_count").alias("rows"))
+    per_part = audit_table_files(spark, table).groupBy(*part_cols).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("row_count").alias("rows"), F.max("row_count").alias("largest"))
     if max_rows_per_file:
-        per_part = per_part.withColumn("target", F.ceil(F.col("rows") / F.lit(max_rows_per_file)).cast("int"))
+        per_part = per_part.withColumn("target", F.ceil(F.col("rows") / max_rows_per_file).cast("int"))
+        todo = per_part.where((F.col("largest") > max_rows_per_file) | (F.col("files") > 2 * F.col("target")))
     else:
-        per_part = per_part.withColumn("target", F.lit(1))
-    todo = per_part.where(F.col("files") != F.col("target")).select(*part_cols, "target")
-    todo_rows = todo.collect()  # one row per partition needing work
-    if todo_rows:
-        targets = spark.createDataFrame(todo_rows, todo.schema)
-        df = spark.table(table).join(F.broadcast(targets), part_cols)
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c not in part_cols]), F.col("target"))
-        df = df.withColumn("_bucket", bucket)
-        staged = df.repartition(*[F.col(c) for c in part_cols], F.col("_bucket")).drop("_bucket", "target")
-        staged = staged.checkpoint(eager=True)
-        _overwrite_partitions(spark, table, staged)
+        todo = per_part.withColumn("target", F.lit(1)).where("files > 1")
+    todo = todo.select(*part_cols, "target").checkpoint()
+    if not todo.isEmpty():
+        data_cols = [F.col(c) for c in spark.table(table).columns if c not in part_cols]
+        bucket = F.pmod(F.xxhash64(*data_cols), F.col("target"))
+        with _staged(spark.table(table).join(todo, part_cols).withColumn("_bucket", bucket)) as staged:
+            _overwrite_partitions(spark, table, staged.repartition(*part_cols, "_bucket"), max_rows_per_file or 0)
         spark.catalog.refreshTable(table)
     return audit_table_files(spark, table)
 
@@ -155,9 +172,8 @@ def cluster_table(spark: SparkSession, table: str, by: Sequence[str], tie_breake
     """
     part_cols = partition_columns(spark, table)
     keys = [F.col(c) for c in [*part_cols, *by, *tie_breakers]]
-    df = spark.table(table)
-    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-    staged = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
-    _overwrite_partitions(spark, table, staged)
+    with _staged(spark.table(table)) as staged:
+        ranged = staged.repartitionByRange(num_partitions, *keys) if num_partitions else staged.repartitionByRange(*keys)
+        _overwrite_partitions(spark, table, ranged.sortWithinPartitions(*keys))
     spark.catalog.refreshTable(table)
     return spark.table(table)
