@@ -5,9 +5,10 @@ shingles on a ring, the second is read at that place shifted by the number of
 the coordinate.  Texts whose coordinates agree in a band become candidates, and
 a link is only drawn after comparing whole shingle sets.
 
-Large groups cost no more than their size: equal sets are compared once, every
-bucket first links its members to its smallest one, and only members that are
-still in different components are paired with each other.
+No group is expanded into pairs.  Equal sets are compared once, and every bucket
+first links its members to its smallest one.  Only buckets that still hold
+several components are compared in full: small ones pair by pair, crowded ones
+in tiles that report a spanning set of links.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from tessera.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 28, 5  # finds a pair of similarity 0.8 with probability 0.99998
 MIN_PERCENT = 80
+CROWD = 32  # members of a bucket that is compared in tiles
+TILE = 1024
 MIN_SKETCH_MATCHES = BANDS * ROWS * 6 // 10  # similarity 0.8 agrees less once in 10**8 pairs
 
 
@@ -96,19 +99,54 @@ def _sets_similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _confirmed(pairs: DataFrame, described: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+def _crowd_links(table: pa.Table) -> pa.Table:
+    """Links within two tiles of a bucket, as each member's smallest connected id."""
+    ids = table["doc_id"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), "uint64") for x in table["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = holders[column] > 1
+    owner, (columns, column) = owner[several], np.unique(column[several], return_inverse=True)
+    shared = np.zeros((len(ids), len(ids)), "float32")
+    order = np.argsort(column, kind="stable")
+    cuts = np.searchsorted(column[order], np.arange(0, len(columns) + 4096, 4096))
+    for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        holds = np.zeros((len(ids), 4096), "float32")
+        part = order[start:end]
+        holds[owner[part], column[part] - 4096 * i] = 1
+        shared += holds @ holds.T
+    linked = 100 * shared >= MIN_PERCENT * (sizes[:, None] + sizes - shared)
+    roots, before = ids.copy(), None
+    while before is None or (roots != before).any():
+        before, roots = roots, np.where(linked, roots, ids[:, None]).min(axis=1)
+    return pa.table({"a": roots, "b": ids}).filter(pa.array(roots != ids))
+
+
+def _beside(column: str, values: DataFrame, value: str) -> DataFrame:
+    return values.select(F.col("doc_id").alias(column), F.col(value).alias(f"{value}_{column}"))
+
+
+def _likely(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose signatures agree often enough."""
+    sketched = pairs.join(_beside("a", described, "sketch"), "a").join(_beside("b", described, "sketch"), "b")
+    return sketched.where(_sketches_agree("sketch_a", "sketch_b")).select("a", "b").checkpoint()
+
+
+def _sets_of(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    return docs.join(ids.distinct(), "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, shingles binary").checkpoint()
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole shingle sets are similar enough."""
-    def beside(column: str, values: DataFrame, value: str) -> DataFrame:
-        return values.select(F.col("doc_id").alias(column), F.col(value).alias(f"{value}_{column}"))
-
-    sketched = pairs.join(beside("a", described, "sketch"), "a").join(beside("b", described, "sketch"), "b")
-    likely = sketched.where(_sketches_agree("sketch_a", "sketch_b")).select("a", "b").checkpoint()
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, shingles binary")
-    full = likely.join(beside("a", sets, "shingles"), "a").join(beside("b", sets, "shingles"), "b")
+    full = pairs.join(_beside("a", sets, "shingles"), "a").join(_beside("b", sets, "shingles"), "b")
     return full.where(_sets_similar("shingles_a", "shingles_b")).select("a", "b").checkpoint()
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -132,9 +170,15 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     member = member.join(lowest, "band").select("band", "doc_id", "low").checkpoint()
 
     star = member.where("doc_id > low").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _confirmed(star, leaders, texts, words)
-    rest = _unsettled_pairs(member, connected_components(links)).join(star, ["a", "b"], "left_anti")
-    links = links.union(_confirmed(rest, leaders, texts, words))
+    likely = _likely(star, leaders)
+    links = _similar(likely, _sets_of(_ends(likely), texts, words))
+
+    open_member = _members_of_open_buckets(member, connected_components(links)).checkpoint()
+    crowd = open_member.where(F.col("n") > CROWD)
+    likely = _likely(_pairs(open_member.where(F.col("n") <= CROWD)).join(star, ["a", "b"], "left_anti"), leaders)
+    sets = _sets_of(_ends(likely).union(crowd.select("doc_id")), texts, words)
+    links = links.union(_similar(likely, sets)).union(_tile_pairs(crowd).join(sets, "doc_id").groupBy("band", "x", "y")
+                                                      .applyInArrow(_crowd_links, "a long, b long"))
 
     component = connected_components(links)
     group = (first.join(component, F.col("first") == F.col("id"), "left")
@@ -143,16 +187,29 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id")))
 
 
-def _unsettled_pairs(member: DataFrame, component: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but not yet a component."""
+def _members_of_open_buckets(member: DataFrame, component: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with that of each and their number ``n``."""
     placed = (member.join(component, F.col("doc_id") == F.col("id"), "left")
               .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = placed.join(mixed.select("band"), "band", "left_semi")
-    a, b = (placed.select("band", F.col("doc_id").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab")
+    still_open = (placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"))
+                  .where("x < y").select("band", "n"))
+    return placed.join(still_open, "band")
+
+
+def _pairs(member: DataFrame) -> DataFrame:
+    """Pairs that share a bucket but not a component."""
+    a, b = (member.select("band", F.col("doc_id").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab")
     return a.join(b, "band").where("a < b AND a_in != b_in").select("a", "b").distinct()
 
 
+def _tile_pairs(crowd: DataFrame) -> DataFrame:
+    """``doc_id`` in every pair of tiles ``x`` <= ``y`` of its bucket that it takes part in."""
+    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), tiles).cast("int")
+    other = crowd.select("band", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
+    return other.select("band", "doc_id", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+
+
 def keep_first(docs: DataFrame, words: int = 5) -> DataFrame:
     """``docs`` without near-copies: of each group the row with the smallest id stays."""
     found = near_duplicates(docs, words)

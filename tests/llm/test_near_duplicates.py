@@ -1,5 +1,6 @@
 import random
 
+from tessera.llm import near_duplicates as near
 from tessera.llm.components import connected_components
 from tessera.llm.near_duplicates import keep_first, near_duplicate_groups, near_duplicates
 
@@ -59,6 +60,24 @@ def test_matches_comparison_of_all_pairs(spark):
         assert got == expected(rows, words)
 
 
+def test_crowded_buckets_match_comparison_of_all_pairs(spark, monkeypatch):
+    """Made-up copies of one text with so many changes that about half of the pairs link."""
+    monkeypatch.setattr(near, "CROWD", 3)
+    monkeypatch.setattr(near, "TILE", 40)
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(150):
+        copy = list(base)
+        for _ in range(rng.randint(1, 7)):
+            copy[rng.randrange(150)] = f"v{rng.randrange(9_000)}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame([(i, t, "x", "y", 1) for i, t in rows], SCHEMA)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 4).collect()}
+    want = expected(rows, 4)
+    assert got == want and len({c for _, c in want.values()}) > 5
+
+
 def test_keeps_one_of_each_group_and_all_columns(spark):
     text = "the same nine words are in each of these"
     rows = [(i, text, "x", None, i) for i in range(3, 300)] + [(1, None, None, None, None), (2, "", "", "", 2), (None, text, "", "", 3)]
