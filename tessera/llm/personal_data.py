@@ -29,6 +29,7 @@ KINDS = list(PATTERNS)
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:[ ][^\s0-9@]*+[0-9@]\S*+)*+"
 HIT = "struct<start:int,end:int,value:string,before:string>"
 ROUNDS = 3
+MAX_BROADCAST_CONTEXTS = 200_000
 
 
 def _is_valid(kind: str, value: Column) -> Column:
@@ -117,12 +118,15 @@ def identifiers(docs: DataFrame, min_seeds: int = 5, min_score: float = 0.7) ->
         F.get(F.filter("base", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start"))), F.lit(0))["kind"].alias("kind"))
     reliable = reliable_contexts(candidate, min_seeds, min_score).checkpoint()
     new = candidate.limit(0)
-    if not reliable.isEmpty():
+    if n_reliable := reliable.count():
         words = F.split(F.lower("text"), r"\s+")
         pairs = docs.select(words.alias("w")).select(F.explode_outer(
             F.transform("w", lambda w, i: F.concat_ws(" ", w, F.get("w", i + 1)))).alias("context"))
         plain = F.regexp_replace("context", r"\s+", " ")
-        common = pairs.join(reliable.select(plain.alias("context")).distinct(), "context").groupBy("context").agg(F.count(F.lit(1)).alias("n"))
+        wanted = reliable.select(plain.alias("context")).distinct()
+        if n_reliable <= MAX_BROADCAST_CONTEXTS:
+            wanted = F.broadcast(wanted)
+        common = pairs.join(wanted, "context").groupBy("context").agg(F.count(F.lit(1)).alias("n"))
         used = candidate.groupBy(plain.alias("plain")).agg(F.count(F.lit(1)).alias("used"))
         telling = (reliable.withColumn("plain", plain).join(used, "plain").join(common.withColumnRenamed("context", "plain"), "plain")
                    .where(F.col("used") > F.col("n") / 2).select("context", F.col("kind").alias("new_kind")))
