@@ -31,7 +31,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 def words_of(text: Column) -> Column:
     """Lower-case words without punctuation."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
 def _steps(last: Column, step: int = 1) -> Column:
@@ -72,10 +72,10 @@ def fingerprints(df: DataFrame, stride: int) -> DataFrame:
     return counted.withColumn("windows", F.concat(*[window(s) for s in SIZES])).drop("pairs", "counts")
 
 
-def _parts(fingerprint: Column) -> Column:
-    """The parts of a fingerprint, each with its number in front."""
+def _parts(fingerprint: Column, size: Column) -> Column:
+    """The parts of a fingerprint, each with its number and the size of the window in front."""
     return F.array(*[F.shiftrightunsigned(fingerprint, i * PART_BITS).bitwiseAND(F.lit((1 << PART_BITS) - 1))
-                     + F.lit(i << PART_BITS) for i in range(PARTS)])
+                     + (size * PARTS + i) * (1 << PART_BITS) for i in range(PARTS)])
 
 
 def _shingles(words: Column) -> Column:
@@ -106,16 +106,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) ->
              .select("item_id", "weights", F.size("words").alias("length"), size.alias("wanted"), F.inline_outer("windows"))
              .where("size = wanted"))
     index = index.select("item_id", "length", "size", F.col("at").alias("offset"), F.col("print").alias("item_print"),
-                         F.explode(_parts(F.col("print"))).alias("part"))
+                         F.explode(_parts(F.col("print"), F.col("size"))).alias("part"))
+    index = index.drop("size")
     if index.count() <= MAX_BROADCAST_ROWS:
         index = F.broadcast(index)
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", words_of(F.col("text")).alias("words"))
     window = fingerprints(texts, STRIDE).select("doc_id", "words", F.inline_outer("windows"))
-    window = window.select("doc_id", "words", "size", "at", "print", F.explode(_parts(F.col("print"))).alias("part"))
+    window = window.select("doc_id", "words", "at", "print", F.explode(_parts(F.col("print"), F.col("size"))).alias("part"))
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-    passages = (window.join(index, ["size", "part"]).where(near)
+    passages = (window.join(index, "part").where(near)
                 .select("doc_id", "item_id", F.slice("words", start + 1, F.col("length")).alias("passage")).distinct())
 
     compared = (passages.select("doc_id", "item_id", _shingles(F.col("passage")).alias("found"))

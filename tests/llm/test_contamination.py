@@ -50,7 +50,7 @@ def test_index_finds_every_fingerprint_within_the_radius(spark, rng):
     numbers = [rng.getrandbits(56) for _ in range(300)]
     flipped = [n ^ sum(1 << b for b in rng.sample(range(56), rng.randint(0, 3))) for n in numbers]
     df = spark.createDataFrame(list(zip(numbers, flipped, strict=True)), "a long, b long")
-    shared = F.arrays_overlap(contamination._parts(F.col("a")), contamination._parts(F.col("b")))
+    shared = F.arrays_overlap(*[contamination._parts(F.col(c), F.lit(8)) for c in "ab"])
     assert df.where(~shared).count() == 0
 
 
