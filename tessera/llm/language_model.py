@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text import fold, read_documents
-from tessera.llm.words import STEP, mix, word_hashes
+from tessera.llm.words import STEP, blocks, mix, word_hashes
 from tessera.session import ensure_checkpoint_dir
 
 FOLDS, HELD_OUT = 7, 2
@@ -33,12 +33,16 @@ SUMS = "level int, range int, block long, sums binary, tokens long, types long"
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers byte by byte, highest first: zero bytes lie together and compress to nothing."""
-    return numbers.astype(">u8").view("uint8").reshape(-1, 8).T.tobytes()
+    """Numbers in as many bytes as the largest needs; bytes of one place lie together, which compresses well."""
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + numbers.astype(">u8").view("uint8").reshape(-1, 8)[:, -width:].T.tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, "uint8").reshape(8, -1).T.copy().view(">u8").ravel().astype("uint64")
+    places = np.frombuffer(packed, "uint8", offset=1).reshape(packed[0], -1)
+    out = np.zeros((places.shape[1], 8), "uint8")
+    out[:, -packed[0]:] = places.T
+    return out.view(">u8").ravel().astype("uint64")
 
 
 class Block:
@@ -47,7 +51,8 @@ class Block:
     def __init__(self, table: pa.Table, key_bits: int) -> None:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.table = table
-        words, counts = word_hashes([(t or "").encode("utf-8", "replace") for t in table["text"].to_pylist()])
+        parts = [word_hashes(texts) for _, texts in blocks(table["text"].to_pylist())]
+        words, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
         self.sizes = counts + 1
         self.ends = np.cumsum(self.sizes)
         tokens = np.full(int(self.sizes.sum()), END, "uint64")
@@ -143,11 +148,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = max(1, -(-size // BLOCK_BYTES))
-    ranges = 1 << (blocks - 1).bit_length()
+    n_blocks = max(1, -(-size // BLOCK_BYTES))
+    ranges = 1 << (n_blocks - 1).bit_length()
     key_bits = min(64, max(40, size.bit_length() + 22))  # a pair meets another's key once in millions
     dealt = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "held_out",
-                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
+                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"))
     counts = dealt.groupBy("block").applyInArrow(_counts(key_bits, ranges), COUNTS)
     sums = counts.groupBy("level", "range").applyInArrow(_sum_range, SUMS).checkpoint()
     tokens, types = (x or 0 for x in sums.where("level = 0").agg(F.sum("tokens"), F.sum("types")).first())
