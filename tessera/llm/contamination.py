@@ -8,6 +8,10 @@ item-sized passage there is compared with the item by weighted shingles.
 
 An item-sized passage that is similar enough always holds an unchanged window,
 because each changed word costs five shingles.
+
+In an item too short for that, one changed word already costs too much, so short
+items are looked up as a whole at every word of a document.  Scripts that put no
+spaces between words are cut into characters.
 """
 
 from __future__ import annotations
@@ -22,16 +26,23 @@ from tessera.sources.files import read_landed
 
 STRIDE = 4  # words between the windows of a document
 SIZES = {8: 13, 16: 22}  # words of a window, and of the shortest items that use it
+SHORTEST = min(SIZES.values())
 RADIUS = 3
 PARTS, PART_BITS = RADIUS + 1, 14
 SHINGLE = 5
 ONES = 0x01010101010101  # seven counters of eight bits in a long
 MAX_BROADCAST_ROWS = 500_000
+# Thai and Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = (r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}"
+            r"\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}&&[\p{L}]]")
 
 
 def words_of(text: Column) -> Column:
-    """Lower-case words without punctuation."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case words without punctuation; in scripts without spaces, each letter with its marks is a word."""
+    text = F.coalesce(text, F.lit(""))
+    spaced = (F.when(F.octet_length(text) == F.char_length(text), text)
+              .otherwise(F.regexp_replace(text, rf"{UNSPACED}\p{{M}}*", " $0 ")))
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}\p{M}]+\p{M}*"), "")
 
 
 def _steps(last: Column, step: int = 1) -> Column:
@@ -85,20 +96,36 @@ def _shingles(words: Column) -> Column:
 def weighted_items(benchmark: DataFrame) -> DataFrame:
     """``item_id``, ``words`` and ``weights``: each shingle with 1 / the number of items that hold it."""
     items = (benchmark.select("item_id", words_of(F.col("text")).alias("words"))
-             .where(F.size("words") >= min(SIZES.values())).dropDuplicates())
+             .where(F.size("words") >= SHORTEST).dropDuplicates())
     shingle = items.select("item_id", "words", F.explode_outer(_shingles(F.col("words"))).alias("shingle"))
     share = shingle.groupBy("shingle").agg((1 / F.count(F.lit(1))).alias("weight"))
     return shingle.join(share, "shingle").groupBy("item_id", "words").agg(
         F.collect_list(F.struct("shingle", "weight")).alias("weights"))
 
 
+def short_leaks(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id`` and ``item_id`` of the items of fewer than ``SHORTEST`` words that ``texts`` hold word for word."""
+    items = (benchmark.select("item_id", words_of(F.col("text")).alias("words"))
+             .where(F.col("item_id").isNotNull() & F.size("words").between(1, SHORTEST - 1))
+             .select("item_id", F.size("words").alias("length"), F.xxhash64("words").alias("passage")).distinct())
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())
+    if not lengths:
+        return texts.limit(0).crossJoin(items).select("doc_id", "item_id")
+
+    def passages(length: int) -> Column:
+        return F.transform(_steps(F.size("words") - length), lambda i: F.xxhash64(F.slice("words", i + 1, length)))
+
+    found = texts.select("doc_id", F.explode(F.array_distinct(F.concat(*map(passages, lengths)))).alias("passage"))
+    return found.join(items, "passage").select("doc_id", "item_id")
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``item_id`` and the best ``similarity`` of every item found in a document.
 
     The similarity of an item and the passage in its place is the weight of the
     shingles both have over the weight of all; a shingle that only the passage
-    has weighs 1.  Items of fewer than 13 words are too short to tell a leak
-    from an ordinary phrase and are ignored, as are null texts and null ids.
+    has weighs 1.  Items of fewer than ``SHORTEST`` words are found only word for
+    word, with similarity 1.  Null texts and null ids are ignored.
     """
     items = weighted_items(benchmark)
     size = F.expr(f"CASE {' '.join(f'WHEN size(words) >= {n} THEN {s}' for s, n in reversed(SIZES.items()))} END")
@@ -124,7 +151,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) ->
     shared = F.filter("weights", lambda s: F.array_contains("found", s["shingle"]))
     both, all_of_item = (F.aggregate(x, F.lit(0.0), lambda total, s: total + s["weight"]) for x in (shared, F.col("weights")))
     similarity = both / (all_of_item + F.size("found") - F.size(shared))
-    return (compared.select("doc_id", "item_id", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    found = compared.select("doc_id", "item_id", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    return (found.union(short_leaks(texts, benchmark).withColumn("similarity", F.lit(1.0)))
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
 
 

@@ -46,6 +46,19 @@ def test_finds_exact_and_changed_passages(spark, rng):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {doc_id for doc_id, _ in want}
 
 
+def test_finds_short_items_word_for_word(spark, rng):
+    """Made-up questions of 1 to 12 words, and some in scripts without spaces."""
+    items = [" ".join(prose(rng, n)) for n in range(1, 13)] + ["水の沸点は何度ですか", "น้ำเดือดที่กี่องศา", "中国的首都是哪座城市？它在哪一年成为首都？"]
+    rows = [(i, f"{' '.join(prose(rng, 30))}, {item.upper()}! {' '.join(prose(rng, 30))}", "x", 0.5, 3) for i, item in enumerate(items[:12])]
+    rows += [(i, f"今日は{item}と聞いた", "x", 0.5, 3) for i, item in enumerate(items[12:], 12)]
+    rows += [(100 + i, " ".join(["other", *item.split()[1:]]), "x", 0.5, 3) for i, item in enumerate(items[:12])]
+    rows += [(200, "นำเดือดที่กี่องศา", "x", 0.5, 3)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    benchmark = spark.createDataFrame([*enumerate(items), (50, "?!")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.similarity) for r in contamination.leaks(docs, benchmark).collect()}
+    assert got == {(i, i, 1.0) for i in range(len(items))}
+
+
 def test_index_finds_every_fingerprint_within_the_radius(spark, rng):
     numbers = [rng.getrandbits(56) for _ in range(300)]
     flipped = [n ^ sum(1 << b for b in rng.sample(range(56), rng.randint(0, 3))) for n in numbers]
