@@ -135,16 +135,23 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) ->
     index = index.select("item_id", "length", "size", F.col("at").alias("offset"), F.col("print").alias("item_print"),
                          F.explode(_parts(F.col("print"), F.col("size"))).alias("part"))
     index = index.drop("size")
-    if index.count() <= MAX_BROADCAST_ROWS:
-        index = F.broadcast(index)
-
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", words_of(F.col("text")).alias("words"))
-    window = fingerprints(texts, STRIDE).select("doc_id", "words", F.inline_outer("windows"))
-    window = window.select("doc_id", "words", "at", "print", F.explode(_parts(F.col("print"), F.col("size"))).alias("part"))
+    small = index.count() <= MAX_BROADCAST_ROWS
+
+    known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("copy"))
+    texts = known.select("doc_id", "copy", words_of(F.col("text")).alias("words"))
+    # Windows are shuffled to a large index, so they leave their document's words behind.
+    document = ["doc_id", "words"] if small else ["doc_id", "copy"]
+    window = fingerprints(texts, STRIDE).select(*document, F.inline_outer("windows"))
+    window = window.select(*document, "at", "print", F.explode(_parts(F.col("print"), F.col("size"))).alias("part"))
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-    passages = (window.join(index, "part").where(near)
-                .select("doc_id", "item_id", F.slice("words", start + 1, F.col("length")).alias("passage")).distinct())
+    hits = window.join(F.broadcast(index) if small else index, "part").where(near).select(
+        *document, "item_id", "length", start.alias("start"))
+    if not small:
+        places = hits.distinct().groupBy(*document).agg(F.collect_list(F.struct("item_id", "length", "start")).alias("places"))
+        hits = (known.join(places, document).select("doc_id", words_of(F.col("text")).alias("words"), "places")
+                .select("doc_id", "words", F.inline("places")))
+    passages = hits.select("doc_id", "item_id", F.slice("words", F.col("start") + 1, F.col("length")).alias("passage")).distinct()
 
     compared = (passages.select("doc_id", "item_id", _shingles(F.col("passage")).alias("found"))
                 .join(items.select("item_id", "weights"), "item_id"))

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,8 +22,10 @@ def shingles(words):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
-def test_finds_exact_and_changed_passages(spark, rng):
+@pytest.mark.parametrize("broadcast_rows", [contamination.MAX_BROADCAST_ROWS, 0])
+def test_finds_exact_and_changed_passages(spark, rng, monkeypatch, broadcast_rows):
     """Made-up items in made-up documents, some with one changed word; the similarity is counted by hand."""
+    monkeypatch.setattr(contamination, "MAX_BROADCAST_ROWS", broadcast_rows)
     items = [prose(rng, n) for n in [13, 14, 15, 17, 21, 22, 23, 30, 48, 59, 80, 150] * 3]
     rows, want = [], {}
     for i, item in enumerate(items):
@@ -46,6 +49,17 @@ def test_finds_exact_and_changed_passages(spark, rng):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {doc_id for doc_id, _ in want}
 
 
+def test_no_words_are_shuffled_to_a_large_index(spark, rng, monkeypatch):
+    monkeypatch.setattr(contamination, "MAX_BROADCAST_ROWS", 0)
+    item = " ".join(prose(rng, 30))
+    docs = spark.createDataFrame([(1, item, "x", 0.5, 3)], SCHEMA)
+    found = contamination.leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    plan = found._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*?)\]\nArguments: hashpartitioning\(part#", plan)
+    assert len(shuffled) == 2
+    assert not any("words#" in columns for columns in shuffled)
+
+
 def test_finds_short_items_word_for_word(spark, rng):
     """Made-up questions of 1 to 12 words, and some in scripts without spaces."""
     items = [" ".join(prose(rng, n)) for n in range(1, 13)] + ["水の沸点は何度ですか", "น้ำเดือดที่กี่องศา", "中国的首都是哪座城市？它在哪一年成为首都？"]
