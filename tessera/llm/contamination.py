@@ -93,30 +93,33 @@ def _shingles(words: Column) -> Column:
     return F.array_distinct(F.transform(_steps(F.size(words) - SHINGLE), lambda i: F.xxhash64(F.slice(words, i + 1, SHINGLE))))
 
 
-def weighted_items(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``words`` and ``weights``: each shingle with 1 / the number of items that hold it."""
-    items = (benchmark.select("item_id", words_of(F.col("text")).alias("words"))
-             .where(F.size("words") >= SHORTEST).dropDuplicates())
-    shingle = items.select("item_id", "words", F.explode_outer(_shingles(F.col("words"))).alias("shingle"))
+def named_items(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``words`` and ``item``, a hash of the words, which is the same for all ids of one text."""
+    named = benchmark.where("item_id IS NOT NULL").select("item_id", words_of(F.col("text")).alias("words"))
+    return named.where(F.size("words") > 0).withColumn("item", F.xxhash64("words"))
+
+
+def weighted_items(named: DataFrame) -> DataFrame:
+    """``item``, ``words`` and ``weights``: each shingle with 1 / the number of different texts that hold it."""
+    items = named.where(F.size("words") >= SHORTEST).select("item", "words").dropDuplicates(["item"])
+    shingle = items.select("item", "words", F.explode(_shingles(F.col("words"))).alias("shingle"))
     share = shingle.groupBy("shingle").agg((1 / F.count(F.lit(1))).alias("weight"))
-    return shingle.join(share, "shingle").groupBy("item_id", "words").agg(
+    return shingle.join(share, "shingle").groupBy("item", "words").agg(
         F.collect_list(F.struct("shingle", "weight")).alias("weights"))
 
 
-def short_leaks(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id`` and ``item_id`` of the items of fewer than ``SHORTEST`` words that ``texts`` hold word for word."""
-    items = (benchmark.select("item_id", words_of(F.col("text")).alias("words"))
-             .where(F.col("item_id").isNotNull() & F.size("words").between(1, SHORTEST - 1))
-             .select("item_id", F.size("words").alias("length"), F.xxhash64("words").alias("passage")).distinct())
+def short_leaks(texts: DataFrame, named: DataFrame) -> DataFrame:
+    """``doc_id`` and ``item`` of the items of fewer than ``SHORTEST`` words that ``texts`` hold word for word."""
+    items = named.where(F.size("words") < SHORTEST).select("item", F.size("words").alias("length")).distinct()
     lengths = sorted(r.length for r in items.select("length").distinct().collect())
     if not lengths:
-        return texts.limit(0).crossJoin(items).select("doc_id", "item_id")
+        return texts.limit(0).crossJoin(items).select("doc_id", "item")
 
     def passages(length: int) -> Column:
         return F.transform(_steps(F.size("words") - length), lambda i: F.xxhash64(F.slice("words", i + 1, length)))
 
-    found = texts.select("doc_id", F.explode(F.array_distinct(F.concat(*map(passages, lengths)))).alias("passage"))
-    return found.join(items, "passage").select("doc_id", "item_id")
+    found = texts.select("doc_id", F.explode(F.array_distinct(F.concat(*map(passages, lengths)))).alias("item"))
+    return found.join(items, "item").select("doc_id", "item")
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -124,15 +127,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) ->
 
     The similarity of an item and the passage in its place is the weight of the
     shingles both have over the weight of all; a shingle that only the passage
-    has weighs 1.  Items of fewer than ``SHORTEST`` words are found only word for
-    word, with similarity 1.  Null texts and null ids are ignored.
+    has weighs as much as the item's own do on average.  Items of fewer than
+    ``SHORTEST`` words are found only word for word, with similarity 1.  Null
+    texts and null ids are ignored.
     """
-    items = weighted_items(benchmark)
+    named = named_items(benchmark)
+    items = weighted_items(named)
     size = F.expr(f"CASE {' '.join(f'WHEN size(words) >= {n} THEN {s}' for s, n in reversed(SIZES.items()))} END")
-    index = (fingerprints(items.select("item_id", "words", "weights"), 1)
-             .select("item_id", "weights", F.size("words").alias("length"), size.alias("wanted"), F.inline_outer("windows"))
+    index = (fingerprints(items.select("item", "words", "weights"), 1)
+             .select("item", "weights", F.size("words").alias("length"), size.alias("wanted"), F.inline_outer("windows"))
              .where("size = wanted"))
-    index = index.select("item_id", "length", "size", F.col("at").alias("offset"), F.col("print").alias("item_print"),
+    index = index.select("item", "length", "size", F.col("at").alias("offset"), F.col("print").alias("item_print"),
                          F.explode(_parts(F.col("print"), F.col("size"))).alias("part"))
     index = index.drop("size")
     small = index.count() <= MAX_BROADCAST_ROWS
@@ -146,21 +151,21 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) ->
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
     hits = window.join(F.broadcast(index) if small else index, "part").where(near).select(
-        *document, "item_id", "length", start.alias("start"))
+        *document, "item", "length", start.alias("start"))
     if not small:
-        places = hits.distinct().groupBy(*document).agg(F.collect_list(F.struct("item_id", "length", "start")).alias("places"))
+        places = hits.distinct().groupBy(*document).agg(F.collect_list(F.struct("item", "length", "start")).alias("places"))
         hits = (known.join(places, document).select("doc_id", words_of(F.col("text")).alias("words"), "places")
                 .select("doc_id", "words", F.inline("places")))
-    passages = hits.select("doc_id", "item_id", F.slice("words", F.col("start") + 1, F.col("length")).alias("passage")).distinct()
+    passages = hits.select("doc_id", "item", F.slice("words", F.col("start") + 1, F.col("length")).alias("passage")).distinct()
 
-    compared = (passages.select("doc_id", "item_id", _shingles(F.col("passage")).alias("found"))
-                .join(items.select("item_id", "weights"), "item_id"))
+    compared = (passages.select("doc_id", "item", _shingles(F.col("passage")).alias("found"))
+                .join(items.select("item", "weights"), "item"))
     shared = F.filter("weights", lambda s: F.array_contains("found", s["shingle"]))
     both, all_of_item = (F.aggregate(x, F.lit(0.0), lambda total, s: total + s["weight"]) for x in (shared, F.col("weights")))
-    similarity = both / (all_of_item + F.size("found") - F.size(shared))
-    found = compared.select("doc_id", "item_id", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
-    return (found.union(short_leaks(texts, benchmark).withColumn("similarity", F.lit(1.0)))
-            .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
+    similarity = both / (all_of_item * (1 + (F.size("found") - F.size(shared)) / F.size("weights")))
+    found = compared.select("doc_id", "item", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    return (found.union(short_leaks(texts, named).withColumn("similarity", F.lit(1.0)))
+            .join(named.select("item", "item_id").distinct(), "item").groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -49,6 +49,18 @@ def test_finds_exact_and_changed_passages(spark, rng, monkeypatch, broadcast_row
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {doc_id for doc_id, _ in want}
 
 
+def test_items_that_share_text_are_found_when_changed(spark, rng):
+    """Made-up items: one under two ids, one under twenty, and ten with the same first 30 of 50 words."""
+    twice, often, template = prose(rng, 59), prose(rng, 59), prose(rng, 30)
+    items = [twice] * 2 + [often] * 20 + [template + prose(rng, 20) for _ in range(10)]
+    passages = [twice[:29] + ["changed"] + twice[30:], often[:-1] + ["changed"], items[22][:10] + ["changed"] + items[22][11:]]
+    docs = spark.createDataFrame([(i, " ".join(prose(rng, 20) + p), "x", 0.5, 3) for i, p in enumerate(passages)], SCHEMA)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): round(r.similarity, 6) for r in contamination.leaks(docs, benchmark).collect()}
+    assert got.keys() == {(0, 0), (0, 1), *((1, i) for i in range(2, 22)), (2, 22)}
+    assert {got[0, 0], got[0, 1]} == {round(50 / 60, 6)}
+
+
 def test_no_words_are_shuffled_to_a_large_index(spark, rng, monkeypatch):
     monkeypatch.setattr(contamination, "MAX_BROADCAST_ROWS", 0)
     item = " ".join(prose(rng, 30))
