@@ -23,7 +23,6 @@ from tessera.session import ensure_checkpoint_dir
 
 FOLDS, HELD_OUT = 7, 2
 BLOCK_BYTES = 16 << 20
-WEIGHT_BLOCKS = 16  # one block in so many serves to learn the mixture weights
 END = np.uint64(0x5851F42D4C957F2D)
 LEVELS = 2
 FREQUENCIES = 24  # classes of the previous word's count, by powers of two
@@ -178,8 +177,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                          "n_known": total((seen > 0).astype("int64")), "train_tokens": np.full(len(starts), tokens, "int64"),
                          "base_score": total(np.log10((seen + 1) / (tokens + types + 1))), "score": total(np.log10(mixed))})
 
-    some = dealt.where(F.col("block") % WEIGHT_BLOCKS == 0)
-    grid = (some.groupBy("block").cogroup(sums.where(F.col("block") % WEIGHT_BLOCKS == 0).groupBy("block"))
+    grid = (dealt.groupBy("block").cogroup(sums.groupBy("block"))
             .applyInArrow(events, "level long, pair long, word long, n long")
             .groupBy("level", "pair", "word").agg(F.sum("n").alias("n")))
     counted = np.array([tuple(r) for r in grid.collect()], float).reshape(-1, 4)

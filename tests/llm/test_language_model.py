@@ -33,9 +33,9 @@ def test_counts_and_base_scores_for_any_number_of_blocks(spark, monkeypatch):
     whole = run(spark, rows)
     assert {i: tuple(r)[1:6] for i, r in whole.items()} == base(rows)
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 100_000)
-    monkeypatch.setattr(language_model, "WEIGHT_BLOCKS", 1)
     cut = run(spark, rows)
     assert {i: tuple(r)[1:6] for i, r in cut.items()} == base(rows)
+    assert {i: r.score for i, r in cut.items()} == {i: pytest.approx(r.score) for i, r in whole.items()}
 
 
 def test_likelier_texts_score_higher(spark):
