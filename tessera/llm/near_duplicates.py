@@ -29,7 +29,7 @@ from tessera.session import ensure_checkpoint_dir
 BANDS, ROWS = 28, 5  # finds a pair of similarity 0.8 with probability 0.99998
 MIN_PERCENT = 80
 CROWD = 32  # members of a bucket that is compared in tiles
-TILE = 1024
+TILE, TILE_SHINGLES = 1024, 1_000_000  # most texts, and about the most shingles, of a tile
 MIN_SKETCH_MATCHES = BANDS * ROWS * 6 // 10  # similarity 0.8 agrees less once in 10**8 pairs
 
 
@@ -164,10 +164,10 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
 
     first = known.groupBy("whole").agg(F.min("doc_id").alias("first"))
     leaders = known.join(first, (known["doc_id"] == first["first"]) & (known["whole"] == first["whole"]), "left_semi")
-    leaders = leaders.select("doc_id", "bands", "sketch").dropDuplicates(["doc_id"])
-    member = leaders.select("doc_id", F.explode("bands").alias("band"))
+    leaders = leaders.select("doc_id", "n_shingles", "bands", "sketch").dropDuplicates(["doc_id"])
+    member = leaders.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     lowest = member.groupBy("band").agg(F.min("doc_id").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    member = member.join(lowest, "band").select("band", "doc_id", "low").checkpoint()
+    member = member.join(lowest, "band").select("band", "doc_id", "n_shingles", "low").checkpoint()
 
     star = member.where("doc_id > low").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct()
     likely = _likely(star, leaders)
@@ -188,12 +188,13 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
 
 
 def _members_of_open_buckets(member: DataFrame, component: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several components, with that of each and their number ``n``."""
+    """Members of the buckets that hold several components, with that of each, their number ``n`` and all their shingles."""
     placed = (member.join(component, F.col("doc_id") == F.col("id"), "left")
-              .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    still_open = (placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"))
-                  .where("x < y").select("band", "n"))
-    return placed.join(still_open, "band")
+              .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+    still_open = (placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                              F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+                  .where("x < y").select("band", "n", "shingles"))
+    return placed.drop("n_shingles").join(still_open, "band")
 
 
 def _pairs(member: DataFrame) -> DataFrame:
@@ -204,7 +205,7 @@ def _pairs(member: DataFrame) -> DataFrame:
 
 def _tile_pairs(crowd: DataFrame) -> DataFrame:
     """``doc_id`` in every pair of tiles ``x`` <= ``y`` of its bucket that it takes part in."""
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    tiles = F.greatest(F.ceil(F.col("n") / TILE), F.ceil(F.col("shingles") / TILE_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), tiles).cast("int")
     other = crowd.select("band", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
     return other.select("band", "doc_id", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from tessera.llm import near_duplicates as near
 from tessera.llm.components import connected_components
 from tessera.llm.near_duplicates import keep_first, near_duplicate_groups, near_duplicates
@@ -60,10 +62,12 @@ def test_matches_comparison_of_all_pairs(spark):
         assert got == expected(rows, words)
 
 
-def test_crowded_buckets_match_comparison_of_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("texts,shingles", [(40, 10**6), (10**6, 5_000)])
+def test_crowded_buckets_match_comparison_of_all_pairs(spark, monkeypatch, texts, shingles):
     """Made-up copies of one text with so many changes that about half of the pairs link."""
     monkeypatch.setattr(near, "CROWD", 3)
-    monkeypatch.setattr(near, "TILE", 40)
+    monkeypatch.setattr(near, "TILE", texts)
+    monkeypatch.setattr(near, "TILE_SHINGLES", shingles)
     rng = random.Random(7)
     base = [f"w{i}" for i in range(150)]
     rows = []

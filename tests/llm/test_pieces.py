@@ -45,6 +45,7 @@ def test_forgets_segments_without_changing_ids(model, texts, monkeypatch):
     monkeypatch.setattr(pieces, "MAX_REMEMBERED", 10)
     fresh = pieces.MergeVocabulary(model)
     assert fresh.encode(pa.array(texts)) == pieces.vocabulary(model).encode(pa.array(texts))
+    assert fresh.differing == 0
 
 
 def test_report_hashes_ids_and_text(spark, sf0001, model):
