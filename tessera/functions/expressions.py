@@ -122,6 +122,11 @@ def composite_key(*columns: ColumnOrName) -> Column:
     return F.conv(F.substring(F.md5(encoded), 1, 15), 16, 10).cast("bigint")
 
 
+def row_digest(*columns: ColumnOrName) -> Column:
+    """SHA-256 of a tuple of values, with null as its own value."""
+    return F.sha2(F.concat_ws("|", *[_encode_part(_col(c)) for c in columns]).cast("binary"), 256)
+
+
 def conditional_key(
     kind: ColumnOrName,
     common: Sequence[ColumnOrName],
@@ -136,8 +141,9 @@ def conditional_key(
     return expr
 
 
-#: Written without backslashes, so that it can also stand in SQL text.
-NUMBER_PATTERN = "^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,2})? *$"
+#: Written without backslashes, so that it can also stand in SQL text.  It ends where no
+#: character follows; a dollar sign would also match before a final line break.
+NUMBER_PATTERN = "^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,2})? *(?!.|[^.])"
 
 
 def label_correctness(label: ColumnOrName, prediction: ColumnOrName) -> Column:

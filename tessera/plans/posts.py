@@ -8,6 +8,7 @@ notices, and unnest hashtags and links with generators.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tessera.sinks.files import write_parquet, write_repartitioned
 from tessera.sources import schemas
 from tessera.sources.files import read_landed, scan_file
 from tessera.streaming.streams import run_to_completion, stream_files, stream_to_files
+from tessera.tables.merge import new_row_writer, newest_row_writer, read_newest, read_rows_once
 
 log = logging.getLogger(__name__)
 
@@ -204,6 +206,53 @@ def ingest_posts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+ACCOUNTS = ("userID BIGINT, screenName STRING, location STRING, description STRING, friendsCount INT, followersCount INT, "
+            "tweetID BIGINT, createdAt TIMESTAMP")
+#: What makes one profile of an account newer than another; ties go by the fields that follow.
+ACCOUNT_ORDER = ("createdAt", "tweetID", "followersCount", "friendsCount", "screenName", "location", "description")
+POSTS_ONCE = "tweetID BIGINT, userID BIGINT, language STRING, text STRING, createdAt TIMESTAMP"
+
+
+def _load_posts(spark: SparkSession, source_dir: str, glob: str, fmt: str, checkpoint: str,
+                rows: Callable[[DataFrame], DataFrame], write: Callable[[DataFrame, int], None]) -> None:
+    """Hand every unseen post file to ``write``, as ``rows``, then stop."""
+    use_utc(spark)
+    stream = rows(stream_files(spark, source_dir, fmt, schemas.POSTS, glob=glob))
+    run_to_completion(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+                      .trigger(availableNow=True).start())
+
+
+def load_accounts(spark: SparkSession, source_dir: str, glob: str, path: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
+    """Merge every unseen post file into the account table at ``path``; a late file never brings back an old profile."""
+    def profiles(raw: DataFrame) -> DataFrame:
+        dated = raw.select("*", F.col("id").alias("tweetID"), parse_post_time(F.col("created_at")).alias("createdAt"))
+        fields = {"userID": "id", "screenName": "screen_name", "location": "location", "description": "description",
+                  "friendsCount": "friends_count", "followersCount": "followers_count"}
+        return live_posts(dated).select(*[F.col(f"user.{field}").alias(name) for name, field in fields.items()],
+                                        "tweetID", "createdAt").where("userID IS NOT NULL")
+
+    _load_posts(spark, source_dir, glob, fmt, checkpoint, profiles, newest_row_writer(path, ["userID"], ACCOUNT_ORDER))
+    return read_newest(spark, path, ACCOUNTS)
+
+
+def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account with its latest profile, after merging every unseen landed file."""
+    root = scratch_path(spark, "current_accounts", data_dir)
+    return load_accounts(spark, data_dir.rstrip("/"), "posts.parquet", f"{root}/accounts", f"{root}/_checkpoint")
+
+
+def load_posts_once(spark: SparkSession, source_dir: str, glob: str, path: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
+    """Add the posts of every unseen file that the table at ``path`` does not hold yet."""
+    _load_posts(spark, source_dir, glob, fmt, checkpoint, post_table, new_row_writer(path))
+    return read_rows_once(spark, path, POSTS_ONCE)
+
+
+def posts_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed post once, however often it was delivered."""
+    root = scratch_path(spark, "posts_once", data_dir)
+    return load_posts_once(spark, data_dir.rstrip("/"), "posts.parquet", f"{root}/posts", f"{root}/_checkpoint")
+
+
 URL_DOMAIN_FUNCTION = "url_domain"
 
 
@@ -302,3 +351,14 @@ SELECT tweetID, u AS expandedURL, {URL_DOMAIN_SQL.format(u='u')} AS domain FROM
 DENSE_POST_IDS_SQL = """
 SELECT row_number() OVER (ORDER BY id) AS row_id, id AS tweetID FROM posts WHERE id IS NOT NULL
 """
+
+CURRENT_ACCOUNTS_SQL = f"""
+SELECT "user".id AS userID, "user".screen_name AS screenName, "user".location AS location, "user".description AS description,
+       "user".friends_count AS friendsCount, "user".followers_count AS followersCount, id AS tweetID, {POST_TIME_SQL} AS createdAt
+FROM posts WHERE id IS NOT NULL AND "user".id IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY userID ORDER BY createdAt DESC NULLS LAST, tweetID DESC NULLS LAST, followersCount DESC NULLS LAST,
+    friendsCount DESC NULLS LAST, screenName DESC NULLS LAST, location DESC NULLS LAST, description DESC NULLS LAST) = 1
+"""
+
+POSTS_ONCE_SQL = f"SELECT DISTINCT * FROM ({POST_TABLE_SQL})"
