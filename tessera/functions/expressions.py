@@ -151,6 +151,15 @@ def label_correctness(label: ColumnOrName, prediction: ColumnOrName) -> Column:
     return F.when(_col(label) == _col(prediction), F.lit("Yes")).otherwise(F.lit("No"))
 
 
+#: A plain decimal number, written so that it also holds in the reference SQL.
+DECIMAL_PATTERN = r"^-?[0-9]+([.][0-9]+)?\z"
+
+
+def decimal_text(c: ColumnOrName) -> Column:
+    """Text such as ``12``, ``-3`` or ``4.5`` to double; any other text, ``1e3`` and ``12`` with a line break included, to null."""
+    return F.when(_col(c).rlike(DECIMAL_PATTERN), _col(c).try_cast("double"))
+
+
 def try_number(c: ColumnOrName) -> Column:
     """Text to double; anything that is not a whole or decimal number becomes null.
 

@@ -10,12 +10,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import top_k_per_group
+
 log = logging.getLogger(__name__)
 
 
@@ -153,6 +157,58 @@ def select_als_rank(train: DataFrame, validation: DataFrame, user: str, item: st
         residuals.unpersist()
 
 
+USER_BLOCK, ITEM_BLOCK = 10_000, 4_096
+
+
+def top_picks(model: BiasedFactorModel, rated: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` items that each user has not rated and that ``model`` rates highest, with ``prediction`` and ``position``.
+
+    ``rated`` holds the pairs to leave out, and ``items`` those to choose from.  Users
+    and items meet in blocks: one task multiplies the factors of two blocks and keeps
+    ``k`` items per user, so the table of all pairs is never built.  Ties go to the
+    smaller item id.
+    """
+    user, item = model.user, model.item
+
+    def described(factors: DataFrame, bias: DataFrame, key: str, value: str) -> DataFrame:
+        return (factors.withColumnRenamed("id", key).join(bias, key)
+                .select(key, "features", F.col(value).alias("bias"), F.xxhash64(key).alias("hash")))
+
+    users = described(model.factors.userFactors, model.biases.user_bias, user, "_user_bias")
+    items = described(model.factors.itemFactors, model.biases.item_bias, item, "_item_bias").join(items.select(item).distinct(), item)
+    seen = rated.groupBy(user).agg(F.collect_set(item).alias("seen"))
+    user_blocks, item_blocks = (-(-max(1, df.count()) // size) for df, size in ((users, USER_BLOCK), (items, ITEM_BLOCK)))
+
+    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        """Each row in its own block, beside every block of the other side."""
+        return (df.withColumn(own, F.pmod("hash", F.lit(blocks)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
+
+    def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({user: [], item: [], "prediction": []})
+        right = right.sort_values(item)
+        ids = right[item].to_numpy()
+        factors, bias = np.stack(right["features"]).astype(float).T, right["bias"].to_numpy()
+        rows = []
+        for who, own, offset, known in zip(left[user], left["features"], left["bias"], left["seen"], strict=True):
+            scores = own.astype(float) @ factors + bias + (offset + mean)
+            scores[np.isin(ids, known)] = -np.inf
+            # Everything that ties with the k-th best takes part, then the smaller ids win.
+            least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+            chosen = np.flatnonzero((scores >= least) & (scores > -np.inf))
+            chosen = chosen[np.argsort(-scores[chosen], kind="stable")][:k]
+            rows.append((np.full(len(chosen), who), ids[chosen], scores[chosen]))
+        return pd.DataFrame(dict(zip((user, item, "prediction"), map(np.concatenate, zip(*rows, strict=True)), strict=True)))
+
+    mean = model.biases.mean
+    left = dealt(users.join(seen, user), "ub", user_blocks, "ib", item_blocks)
+    right = dealt(items, "ib", item_blocks, "ub", user_blocks)
+    found = left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib")).applyInPandas(
+        best, f"{user} int, {item} int, prediction double")
+    return top_k_per_group(found, [user], [F.col("prediction").desc(), F.col(item)], k, "position")
+
+
 def score_pairs(model, pairs: DataFrame, dim: DataFrame | None = None, key: str | None = None) -> DataFrame:
     """Predict user-item pairs (unseen users or items drop out) and attach item attributes."""
     scored = model.transform(pairs)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.expressions import NUMBER_PATTERN, try_number
+from tessera.functions.expressions import DECIMAL_PATTERN, NUMBER_PATTERN, decimal_text, try_number
 from tessera.operators.cleaning import null_if_equals
+from tessera.operators.temporal import count_near, latest_before
 from tessera.session import job_database, scratch_path, table_name, use_utc
 from tessera.sources import schemas
 from tessera.sources.files import read_landed
@@ -76,6 +77,43 @@ def stamp_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return stamped_flights(spark, data_dir.rstrip("/"), "flights.parquet", f"{root}/out", f"{root}/_checkpoint")
 
 
+def scheduled_flights(flights: DataFrame) -> DataFrame:
+    """``flights`` with the UTC instant of their scheduled departure, null where day or HHMM are none."""
+    hour, minute = F.floor(F.col("crsDepTime") / 100).cast("int"), (F.col("crsDepTime") % 100).cast("int")
+    return flights.withColumn("scheduled_departure", F.try_make_timestamp(
+        F.col("year"), F.col("month"), F.col("dayOfMonth"), hour, minute, F.lit(0)))
+
+
+def inherited_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight with the arrival delay of its aircraft's previous leg.
+
+    Flights without a known aircraft are kept apart, as they would all follow each other.
+    """
+    use_utc(spark)
+    flights = scheduled_flights(read_flights(spark, data_dir)).select(
+        "uniqueCarrier", "flightNum", "tailNum", "origin", "dest", "scheduled_departure", decimal_text("depDelay").alias("dep_delay"),
+        decimal_text("arrDelay").alias("arr_delay"))
+    followed = (F.col("tailNum") != "NA") & F.col("scheduled_departure").isNotNull()
+    legs = latest_before(flights.where(followed), ["tailNum"], "scheduled_departure", ["arr_delay"],
+                         F.col("arr_delay").isNotNull(), "previous")
+    rest = flights.where(~F.coalesce(followed, F.lit(False)))
+    return legs.unionByName(rest, allowMissingColumns=True).select(
+        "uniqueCarrier", "flightNum", "tailNum", "origin", "dest", "scheduled_departure", "dep_delay",
+        F.col("previous.scheduled_departure").alias("previous_departure"), F.col("previous.arr_delay").alias("previous_arr_delay"))
+
+
+def crowded_departures(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
+    """Per airport, flights and their mean delay by the number of other departures within ``minutes``."""
+    use_utc(spark)
+    delay = decimal_text("depDelay")
+    instants = (scheduled_flights(read_flights(spark, data_dir))
+                .where("scheduled_departure IS NOT NULL AND NOT cancelled <=> 1").groupBy("origin", "scheduled_departure")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(delay).alias("minutes"), F.count(delay).alias("delays")))
+    near = count_near(instants, ["origin"], "scheduled_departure", "n", minutes * 60, "around")
+    return near.groupBy("origin", (F.col("around") - 1).alias("others")).agg(
+        F.sum("n").alias("departures"), F.try_divide(F.sum("minutes"), F.sum("delays")).alias("avg_dep_delay"))
+
+
 # The transform applied to the shared flights view.
 FLIGHT_DELAYS_SQL = """
 SELECT year, month, dayOfMonth, uniqueCarrier, origin, dest,
@@ -135,3 +173,28 @@ SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, year, mont
 FROM w GROUP BY ALL
 HAVING window_start + INTERVAL 30 SECOND <= (SELECT max(event_time) FROM t) - INTERVAL 45 SECOND
 """
+
+_SCHEDULED_SQL = f"""
+SELECT *, TRY_CAST(format('{{:04d}}-{{:02d}}-{{:02d}} {{:02d}}:{{:02d}}:00', year, month, dayOfMonth, crsDepTime // 100, crsDepTime % 100)
+                   AS TIMESTAMP) AS scheduled_departure,
+       CASE WHEN regexp_matches(depDelay, '{DECIMAL_PATTERN}') THEN TRY_CAST(depDelay AS DOUBLE) END AS dep_delay,
+       CASE WHEN regexp_matches(arrDelay, '{DECIMAL_PATTERN}') THEN TRY_CAST(arrDelay AS DOUBLE) END AS arr_delay
+FROM flights
+"""
+
+INHERITED_DELAYS_SQL = f"""
+WITH f AS ({_SCHEDULED_SQL}),
+legs AS (SELECT tailNum, scheduled_departure AS previous_departure, max(arr_delay) AS previous_arr_delay
+         FROM f WHERE arr_delay IS NOT NULL AND scheduled_departure IS NOT NULL AND tailNum <> 'NA' GROUP BY ALL)
+SELECT uniqueCarrier, flightNum, f.tailNum, origin, dest, scheduled_departure, dep_delay, previous_departure, previous_arr_delay
+FROM f ASOF LEFT JOIN legs l ON f.tailNum = l.tailNum AND f.scheduled_departure > l.previous_departure
+"""
+
+CROWDED_DEPARTURES_SQL = f"""
+WITH f AS (SELECT row_number() OVER () AS id, * FROM ({_SCHEDULED_SQL}) WHERE cancelled IS DISTINCT FROM 1 AND scheduled_departure IS NOT NULL),
+c AS (SELECT a.id, count(b.id) AS others
+      FROM f a LEFT JOIN f b ON a.origin = b.origin AND a.id <> b.id
+        AND b.scheduled_departure BETWEEN a.scheduled_departure - INTERVAL 15 MINUTE AND a.scheduled_departure + INTERVAL 15 MINUTE
+      GROUP BY a.id)
+SELECT origin, others, count(*) AS departures, avg(dep_delay) AS avg_dep_delay FROM f JOIN c USING (id) GROUP BY origin, others
+"""

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.ml.models import BiasedFactorModel, fit_biased_als, regression_rmse, score_pairs, select_als_rank
+from tessera.ml.models import BiasedFactorModel, fit_biased_als, regression_rmse, score_pairs, select_als_rank, top_picks
 from tessera.operators.cleaning import split_by_key
 from tessera.operators.relational import bounded_broadcast, rating_summary, top_rated_items
 from tessera.session import scratch_path
@@ -82,6 +82,22 @@ def movie_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
                               scored_path=f"{root}/scored_test")
 
 
+def picks(ratings: DataFrame, movies: DataFrame, rank: int, k: int = 10) -> DataFrame:
+    """For every user the ``k`` movies with a title that they have not rated and would rate highest."""
+    model = fit_biased_als(ratings, "userID", "movieID", "rating", rank, seed=ALS_SEED)
+    titles = movies.dropDuplicates(["movieID"])
+    return top_picks(model, ratings, titles, k).join(titles, "movieID").select(
+        "userID", "movieID", "position", "title", "genre", "prediction")
+
+
+def movie_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies for every user, by the rank that predicts held-out ratings best, fitted on all ratings."""
+    ratings = read_ratings(spark, data_dir)
+    train, _, validation = split_ratings(ratings)
+    search = select_als_rank(train, validation, "userID", "movieID", "rating", RANKS, seed=ALS_SEED)
+    return picks(ratings, read_movies(spark, data_dir), search.best_rank)
+
+
 def score_rating_stream(model: BiasedFactorModel, stream: DataFrame) -> DataFrame:
     """Apply a fitted factorisation to streamed pairs; unseen users or movies drop out."""
     return model.transform(stream).where(F.col("prediction").isNotNull() & ~F.isnan("prediction"))

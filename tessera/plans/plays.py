@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.expressions import bucket_weight, composite_key, conditional_key, flag_weight, mean_weight
@@ -373,6 +373,42 @@ def recommend_plays(spark: SparkSession, data_dir: str) -> DataFrame:
                                      f"{root}/scores", f"{root}/_checkpoint")
 
 
+def play_calling(plays: DataFrame, lookup: DataFrame) -> DataFrame:
+    """How often each offence passes on each down, beside the league, and what its plays gain.
+
+    One aggregation gives the figures of every team and those of the league, each
+    from the plays themselves.
+    """
+    known = filter_any_of(plays, "play_type", RUN_OR_PASS).select("season", "down", "play_type", "yards_gained", *TEAM_ROLES)
+    known = normalize_roles(known, lookup, TEAM_ROLES, "orgteamabr", "CorrectTeamAbr", "FullTeamName")
+    passes = F.col("play_type") == "pass"
+    levels = known.groupingSets([["season", "down", "posteam"], ["season", "down"]], "season", "down", "posteam").agg(
+        F.grouping("posteam").alias("league"), F.count(F.lit(1)).alias("plays"), F.avg(passes.cast("int")).alias("pass_share"),
+        F.avg(F.when(passes, F.col("yards_gained"))).alias("yards_per_pass"),
+        F.avg(F.when(~passes, F.col("yards_gained"))).alias("yards_per_run"))
+    # The league's row stands with its teams' rows, so no second pass or join is needed.
+    league = F.max(F.when(F.col("league") == 1, F.col("pass_share"))).over(Window.partitionBy("season", "down"))
+    return levels.withColumn("league_pass_share", league).where("league = 0").select(
+        "season", "posteam", "down", "plays", "pass_share", "league_pass_share", "yards_per_pass", "yards_per_run")
+
+
+def play_calling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass shares of every offence per season and down, compared with the league."""
+    return play_calling(read_plays(spark, data_dir), read_team_codes(spark, data_dir))
+
+
+PLAY_CALLING_REPORT_SQL = f"""
+WITH p AS (
+  SELECT c.season, c.posteam, p.down, c.play_type = 'pass' AS passed, c.yards_gained
+  FROM (SELECT DISTINCT * FROM ({CONSOLIDATE_SEASONS_SQL})) c JOIN (SELECT DISTINCT game_id, play_id, down FROM plays) p USING (game_id, play_id)
+  WHERE c.play_type IN ('pass', 'run')),
+league AS (SELECT season, down, avg(passed::INT) AS league_pass_share FROM p GROUP BY season, down)
+SELECT p.season, posteam, p.down, count(*) AS plays, avg(passed::INT) AS pass_share, any_value(league_pass_share) AS league_pass_share,
+       avg(yards_gained) FILTER (passed) AS yards_per_pass, avg(yards_gained) FILTER (NOT passed) AS yards_per_run
+FROM p JOIN league l ON l.season IS NOT DISTINCT FROM p.season AND l.down IS NOT DISTINCT FROM p.down
+GROUP BY p.season, posteam, p.down
+"""
+
 # Statistic keys of the fantasy-stats payload ("1" to "90").
 STAT_KEYS = tuple(str(i) for i in range(1, 91))
 PLAYER_FIELDS = ("esbid", "gsisPlayerId", "id", "name", "position", "teamAbbr", "seasonPts", "seasonProjectedPts",
