@@ -3,23 +3,30 @@
 Erasing and compacting rewrite only the partitions they must; clustering
 rewrites all.  Each rewrite is staged as Parquet in the shared checkpoint folder,
 swapped in with Spark's dynamic partition overwrite, and the staged copy is then
-deleted, so no erased row stays behind in it.  If a swap fails, the staged copy
-stays and the error names it.  A partition left with no rows is removed by a static
-``INSERT OVERWRITE ... PARTITION`` of no rows.  Every job is safe to rerun
-after a failure: a rerun finds only the partitions still needing work.
+deleted, so no erased row stays behind in it.  A partition left with no rows is
+removed by a static ``INSERT OVERWRITE ... PARTITION`` of no rows.
+
+A swap deletes each old partition before it moves the new one in.  If it is cut off
+in between, the staged copy is the only one.  It then stays, and the next job on the
+same table first puts back the partitions that are missing, so every job is safe
+to rerun after a failure.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import bounded_broadcast
 from tessera.session import ensure_checkpoint_dir, scratch_path
 
+log = logging.getLogger(__name__)
+
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
     """Partition columns of a catalog table."""
@@ -34,19 +41,53 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+RESTORED = "restored"
+
+
+def _files(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system of ``path``, and the path for it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def restore_partitions(spark: SparkSession, table: str) -> int:
+    """Put back the partitions of ``table`` that an interrupted swap has lost; their number.
+
+    Only partitions that hold no rows now are taken from a staged copy, and each copy
+    is looked at once.  The copy itself stays, for whoever looks into the failure.
+    """
+    part_cols = partition_columns(spark, table)
+    files, pattern = _files(spark, f"{scratch_path(spark, 'staged_partitions', table)}/*/_SUCCESS")
+    restored = 0
+    for found in files.globStatus(pattern) or []:
+        folder = found.getPath().getParent().toString()
+        done = _files(spark, f"{folder}/_{RESTORED}")[1]
+        if files.exists(done):
+            continue
+        staged = spark.read.parquet(folder)
+        present = spark.table(table).select(*part_cols).distinct()
+        lost = staged.select(*part_cols).distinct().join(present, part_cols, "left_anti").checkpoint()
+        if n := lost.count():
+            _overwrite_partitions(spark, table, staged.join(lost, part_cols, "left_semi"))
+            log.warning("put %d partitions of %s back from %s", n, table, folder)
+        files.create(done).close()
+        restored += n
+    return restored
+
+
 @contextmanager
-def _staged(rows: DataFrame) -> Iterator[DataFrame]:
+def _staged(table: str, rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` as files of their own while the table's files are replaced; deleted once that is done."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "staged_partitions", unique=True)
+    path = scratch_path(spark, "staged_partitions", table, unique=True)
     rows.write.parquet(path)
     try:
         yield spark.read.schema(rows.schema).parquet(path)
     except Exception as error:
         error.add_note(f"the rows to write are still in {path}")
         raise
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    files, folder = _files(spark, path)
+    files.delete(folder, True)
 
 
 def _overwrite_partitions(spark: SparkSession, table: str, staged: DataFrame, max_rows_per_file: int = 0) -> None:
@@ -96,6 +137,8 @@ def erase_subjects(spark: SparkSession, table: str, key: str | Column, ids: Sequ
     partitions holding a subject are rewritten; partitions left empty are
     removed.  Returns the number of partitions touched.
     """
+    ensure_checkpoint_dir(spark)
+    restore_partitions(spark, table)
     part_cols = partition_columns(spark, table)
     key_col = F.col(key) if isinstance(key, str) else key
     df = spark.table(table)
@@ -117,7 +160,7 @@ def erase_subjects(spark: SparkSession, table: str, key: str | Column, ids: Sequ
         if not affected:
             return 0
         kept = df.where(_partition_filter(part_cols, affected)).where(~F.coalesce(subject, F.lit(False)))
-    with _staged(kept) as staged:
+    with _staged(table, kept) as staged:
         remaining = {tuple(r) for r in staged.select(*part_cols).distinct().collect()}
         _overwrite_partitions(spark, table, staged)
         emptied = [vals for vals in affected if vals not in remaining]
@@ -143,6 +186,7 @@ def compact_table(spark: SparkSession, table: str, max_rows_per_file: int | None
     Returns the audit after.
     """
     ensure_checkpoint_dir(spark)
+    restore_partitions(spark, table)
     part_cols = partition_columns(spark, table)
     per_part = audit_table_files(spark, table).groupBy(*part_cols).agg(
         F.count(F.lit(1)).alias("files"), F.sum("row_count").alias("rows"), F.max("row_count").alias("largest"))
@@ -155,7 +199,7 @@ def compact_table(spark: SparkSession, table: str, max_rows_per_file: int | None
     if not todo.isEmpty():
         data_cols = [F.col(c) for c in spark.table(table).columns if c not in part_cols]
         bucket = F.pmod(F.xxhash64(*data_cols), F.col("target"))
-        with _staged(spark.table(table).join(todo, part_cols).withColumn("_bucket", bucket)) as staged:
+        with _staged(table, spark.table(table).join(todo, part_cols).withColumn("_bucket", bucket)) as staged:
             _overwrite_partitions(spark, table, staged.repartition(*part_cols, "_bucket"), max_rows_per_file or 0)
         spark.catalog.refreshTable(table)
     return audit_table_files(spark, table)
@@ -170,9 +214,11 @@ def cluster_table(spark: SparkSession, table: str, by: Sequence[str], tie_breake
     others, and sorted within files so Parquet min/max statistics let
     lookups and deletes on ``by`` skip files.
     """
+    ensure_checkpoint_dir(spark)
+    restore_partitions(spark, table)
     part_cols = partition_columns(spark, table)
     keys = [F.col(c) for c in [*part_cols, *by, *tie_breakers]]
-    with _staged(spark.table(table)) as staged:
+    with _staged(table, spark.table(table)) as staged:
         ranged = staged.repartitionByRange(num_partitions, *keys) if num_partitions else staged.repartitionByRange(*keys)
         _overwrite_partitions(spark, table, ranged.sortWithinPartitions(*keys))
     spark.catalog.refreshTable(table)
