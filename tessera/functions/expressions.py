@@ -141,9 +141,8 @@ def conditional_key(
     return expr
 
 
-#: Written without backslashes, so that it can also stand in SQL text.  It ends where no
-#: character follows; a dollar sign would also match before a final line break.
-NUMBER_PATTERN = "^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,2})? *(?!.|[^.])"
+#: A dollar sign at the end would also match before a final line break.
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,2})? *\z"
 
 
 def label_correctness(label: ColumnOrName, prediction: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.expressions import DECIMAL_PATTERN, NUMBER_PATTERN, decimal_text, try_number
+from tessera.functions.expressions import DECIMAL_PATTERN, decimal_text
 from tessera.operators.cleaning import null_if_equals
 from tessera.operators.temporal import count_near, latest_before
 from tessera.session import job_database, scratch_path, table_name, use_utc
@@ -48,7 +48,7 @@ def delay_windows(stream: DataFrame, size: str = WINDOW, delay: str = WATERMARK,
     """
     when = F.current_timestamp() if arrival_time else departure_time()
     timed = stream.select(*ROUTE_KEYS, when.alias("event_time"),
-                          try_number("arrDelay").alias("arr_delay"), try_number("depDelay").alias("dep_delay"))
+                          decimal_text("arrDelay").alias("arr_delay"), decimal_text("depDelay").alias("dep_delay"))
     return stream_tumbling_avg(timed, "event_time", size, ROUTE_KEYS,
                                {"avg_arr_delay": "arr_delay", "avg_dep_delay": "dep_delay"}, delay=delay)
 
@@ -114,6 +114,8 @@ def crowded_departures(spark: SparkSession, data_dir: str, minutes: int = 15) ->
         F.sum("n").alias("departures"), F.try_divide(F.sum("minutes"), F.sum("delays")).alias("avg_dep_delay"))
 
 
+DECIMAL_IN_SQL = DECIMAL_PATTERN.replace("\\", "\\\\")
+
 # The transform applied to the shared flights view.
 FLIGHT_DELAYS_SQL = """
 SELECT year, month, dayOfMonth, uniqueCarrier, origin, dest,
@@ -129,7 +131,7 @@ def flights_via_shared_views(spark: SparkSession, data_dir: str) -> DataFrame:
     src = table_name("flights_raw", data_dir)
     dst = table_name("flight_delays", data_dir)
     publish_shared_view(read_flights(spark, data_dir), src)
-    result = spark.sql(FLIGHT_DELAYS_SQL.format(view=src, number=NUMBER_PATTERN))
+    result = spark.sql(FLIGHT_DELAYS_SQL.format(view=src, number=DECIMAL_IN_SQL))
     publish_shared_view(result, dst)
     table = f"{job_database(spark)}.{dst}"
     spark.table(f"global_temp.{dst}").write.mode("overwrite").saveAsTable(table)

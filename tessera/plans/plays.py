@@ -9,7 +9,7 @@ tables come from one pass over the plays without any join between them.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -336,17 +336,24 @@ def dense_ids(values: DataFrame, key: str, name: str) -> DataFrame:
     return ids.checkpoint(eager=True)
 
 
+def held_out(plays: DataFrame, seed: int = CLASSIFIER_SEED) -> DataFrame:
+    """``plays`` with ``split``: 'train', or 'score' for the 30% that the recommender never learns from."""
+    return split_by_key(plays, PLAY_KEY, [0.7, 0.3], seed, ["train", "score"])
+
+
 def recommend_play_situations(spark: SparkSession, plays: DataFrame, stream_dir: str, stream_glob: str,
                               out: str, checkpoint: str, ranks=(4, 8, 12), k: int = 10,
                               seed: int = CLASSIFIER_SEED) -> DataFrame:
-    """Rate situations per player combination, tune ALS, score a play stream, rank per situation.
+    """Rate situations per player combination, tune ALS, score a stream of other plays, rank per situation.
 
-    Ratings are held out by key (80/20) for the rank search.  Streamed plays
-    get their ids row by row, are joined to the id maps (stream-static joins)
-    and scored; the result ranks player combinations within each situation
-    by predicted rating.
+    The ratings come from the training plays; of those, 20% by key serve the rank
+    search.  The streamed plays that were held out get their ids row by row, are
+    joined to the id maps (stream-static joins), scored and written to ``out``.  The
+    result ranks the players within each situation by predicted rating, both with
+    their attributes.
     """
-    ratings = situation_ratings(rated_plays(plays))
+    learned = rated_plays(held_out(plays, seed).where("split = 'train'").drop("split"))
+    ratings = situation_ratings(learned)
     players = dense_ids(ratings, "uniquePlayerID", "player")
     situations = dense_ids(ratings, "uniquePlayTypeID", "situation")
     indexed = ratings.join(players, "uniquePlayerID").join(situations, "uniquePlayTypeID")
@@ -354,7 +361,7 @@ def recommend_play_situations(spark: SparkSession, plays: DataFrame, stream_dir:
     search = select_als_rank(split.where(F.col("split") == "train"), split.where(F.col("split") == "validation"),
                              "player", "situation", "rating", ranks, seed=seed)
     log.info("play recommender rank %s, validation RMSE %s", search.best_rank, search.validation_rmse)
-    stream = stream_files(spark, stream_dir, "parquet", plays.schema, glob=stream_glob)
+    stream = held_out(stream_files(spark, stream_dir, "parquet", plays.schema, glob=stream_glob), seed).where("split = 'score'")
     keyed = rated_plays(stream).select(*PLAY_KEY, "uniquePlayerID", "uniquePlayTypeID")
     keyed = keyed.join(players, "uniquePlayerID").join(situations, "uniquePlayTypeID")
     scored = search.best_model.transform(keyed)
@@ -362,12 +369,20 @@ def recommend_play_situations(spark: SparkSession, plays: DataFrame, stream_dir:
                                       out, checkpoint))
     per_pair = spark.read.parquet(out).groupBy("uniquePlayTypeID", "uniquePlayerID").agg(
         F.avg("prediction").alias("predicted_rating"))
-    return top_k_per_group(per_pair, ["uniquePlayTypeID"],
+    best = top_k_per_group(per_pair, ["uniquePlayTypeID"],
                            [F.col("predicted_rating").desc(), F.col("uniquePlayerID").asc()], k)
 
+    def decoded(key: str, attributes: Sequence[str]) -> DataFrame:
+        """One line of attributes per id; a player's name may be written in several ways."""
+        return learned.groupBy(key).agg(F.max(F.struct(*attributes)).alias("_a")).select(key, "_a.*")
+
+    named = best.join(decoded("uniquePlayTypeID", SITUATION_ATTRIBUTES), "uniquePlayTypeID")
+    return named.join(decoded("uniquePlayerID", PLAYER_ATTRIBUTES), "uniquePlayerID").select(
+        "uniquePlayTypeID", *SITUATION_ATTRIBUTES, "rank", "uniquePlayerID", *PLAYER_ATTRIBUTES, "predicted_rating")
+
 
 def recommend_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top player combinations per play situation from a tuned recommender over streamed plays."""
+    """The players with the highest predicted rating in each play situation, scored on plays the model never saw."""
     root = scratch_path(spark, "recommend_plays", data_dir, unique=True)
     return recommend_play_situations(spark, read_plays(spark, data_dir), data_dir.rstrip("/"), "plays.parquet",
                                      f"{root}/scores", f"{root}/_checkpoint")

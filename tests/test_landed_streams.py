@@ -61,12 +61,12 @@ def test_only_numbers_become_numbers(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(try_number("t")).collect()] == list(texts.values())
     assert [r.t for r in cast_numeric(df, ["t"]).collect()] == list(texts.values())
-    row = {"arrDelay": "NaN", "depDelay": "12D", "cancelled": 0}
+    delays = [("NaN", "12D"), ("1e3", "12\n"), ("12", "-3.5")]
     schema = spark.createDataFrame([], schemas.FLIGHTS).schema
-    late = spark.createDataFrame([tuple(row.get(c) for c in schema.names)], schema)
+    late = spark.createDataFrame([tuple({"arrDelay": a, "depDelay": d, "cancelled": 0}.get(c) for c in schema.names) for a, d in delays], schema)
     late.createOrReplaceGlobalTempView("odd_delays")
-    sql = flights.FLIGHT_DELAYS_SQL.format(view="odd_delays", number=flights.NUMBER_PATTERN)
-    assert [tuple(r)[-2:] for r in spark.sql(sql).collect()] == [(None, None)]
+    sql = flights.FLIGHT_DELAYS_SQL.format(view="odd_delays", number=flights.DECIMAL_IN_SQL)
+    assert [tuple(r)[-2:] for r in spark.sql(sql).collect()] == [(None, None), (None, None), (12, -3.5)]
 
 
 def test_flight_delays_match_sql(spark, sf001):

@@ -82,3 +82,14 @@ def test_recommendations_rank_streamed_scores(spark, sf001, scratch):
     assert got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in got)
     assert not spark.streams.active
+
+
+def test_recommender_scores_only_plays_it_never_saw(spark, sf001, scratch):
+    landed = plays.read_plays(spark, sf001)
+    out = plays.recommend_play_situations(spark, landed, sf001, "plays.parquet", f"{scratch}/scores", f"{scratch}/checkpoint", ranks=(4,))
+    rows = out.collect()
+    assert rows and all(1 <= r["rank"] <= 10 and r.play_type in ("run", "pass") for r in rows)
+    assert any(r.passer_player_name for r in rows)
+    trained = plays.held_out(landed).where("split = 'train'")
+    scored = spark.read.parquet(f"{scratch}/scores")
+    assert scored.count() > 0 and scored.join(trained, ["game_id", "play_id"], "left_semi").count() == 0
