@@ -31,7 +31,7 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 SHORT = 40  # characters
 NEVER = float("inf")
-MAX_REMEMBERED = 200_000  # segments; bounds a worker's memory, about 60 MB
+MAX_REMEMBERED = 400_000  # segments; bounds a worker's memory, about 120 MB
 
 
 class MergeVocabulary:
@@ -50,6 +50,7 @@ class MergeVocabulary:
         self.surfaces = [self._surface(i, names[i], i in special) for i in ids]
         self.spaced = {i for p, i in self.ids.items() if p[0] == SPACE}
         self.segments: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self.differing = 0  # segments that the library encoded differently
         self.pattern, self.separator = self._pattern()
 
@@ -117,9 +118,12 @@ class MergeVocabulary:
 
     def learn(self, segments: list[str]) -> None:
         """Merge the segments that are new, compare them with the library and remember them."""
-        if len(self.segments) > MAX_REMEMBERED:
-            self.segments.clear()
-        new = [s for s in set(segments) if s not in self.segments]
+        if len(self.segments) > MAX_REMEMBERED // 2:  # what has not been met since the last time is forgotten
+            self.older, self.segments = self.segments, {}
+        missing = set(segments) - self.segments.keys()
+        known = missing & self.older.keys()
+        self.segments.update((s, self.older[s]) for s in known)
+        new = list(missing - known)
         # The library puts a space before each text; segments therefore follow a separator.
         texts = [self.separator + s if self.separator else s[1:] for s in new]
         lead = len(self.library.encode(self.separator)) if self.separator else 0
