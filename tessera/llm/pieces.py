@@ -120,10 +120,9 @@ class MergeVocabulary:
         """Merge the segments that are new, compare them with the library and remember them."""
         if len(self.segments) > MAX_REMEMBERED // 2:  # what has not been met since the last time is forgotten
             self.older, self.segments = self.segments, {}
-        missing = set(segments) - self.segments.keys()
-        known = missing & self.older.keys()
-        self.segments.update((s, self.older[s]) for s in known)
-        new = list(missing - known)
+        missing = [s for s in set(segments) if s not in self.segments]
+        self.segments.update((s, self.older[s]) for s in missing if s in self.older)
+        new = [s for s in missing if s not in self.older]
         # The library puts a space before each text; segments therefore follow a separator.
         texts = [self.separator + s if self.separator else s[1:] for s in new]
         lead = len(self.library.encode(self.separator)) if self.separator else 0
