@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.ml.models import BiasedFactorModel, fit_biased_als, regression_rmse, score_pairs, select_als_rank, top_picks
 from tessera.operators.cleaning import split_by_key
+from tessera.operators.overlap import most_overlapping
 from tessera.operators.relational import bounded_broadcast, rating_summary, top_rated_items
 from tessera.session import scratch_path
 from tessera.sources import schemas
@@ -98,6 +99,14 @@ def movie_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks(ratings, read_movies(spark, data_dir), search.best_rank)
 
 
+def related_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every movie the ``k`` others whose audience overlaps most with its own."""
+    related = most_overlapping(read_ratings(spark, data_dir), "movieID", "userID", k)
+    titles = bounded_broadcast(read_movies(spark, data_dir).select(F.col("movieID").alias("other"), F.col("title").alias("relatedTitle")))
+    return related.join(titles, "other", "left").select(
+        F.col("item").alias("movieID"), "position", F.col("other").alias("relatedID"), "relatedTitle", "shared", "overlap")
+
+
 def score_rating_stream(model: BiasedFactorModel, stream: DataFrame) -> DataFrame:
     """Apply a fitted factorisation to streamed pairs; unseen users or movies drop out."""
     return model.transform(stream).where(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
@@ -133,3 +142,15 @@ WITH top AS (SELECT * FROM ({RATING_SUMMARY_SQL}) ORDER BY userCount DESC, avgRa
 SELECT t.movieID, m.title, m.genre, t.userCount, t.avgRating
 FROM top t JOIN movies m ON t.movieID = m.movieID ORDER BY t.avgRating DESC
 """
+
+RELATED_MOVIES_SQL = """
+WITH r AS (SELECT DISTINCT userID, movieID FROM ratings),
+n AS (SELECT movieID, count(*) AS users FROM r GROUP BY movieID),
+pairs AS (SELECT a.movieID, b.movieID AS relatedID, count(*) AS shared FROM r a JOIN r b USING (userID) WHERE a.movieID <> b.movieID GROUP BY ALL),
+rated AS (
+  SELECT p.*, shared / (x.users + y.users - shared) AS overlap
+  FROM pairs p JOIN n x ON x.movieID = p.movieID JOIN n y ON y.movieID = relatedID)
+SELECT r.movieID, position, relatedID, title AS relatedTitle, shared, overlap
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY movieID ORDER BY overlap DESC, shared DESC, relatedID) AS INTEGER) AS position FROM rated) r
+LEFT JOIN movies m ON m.movieID = relatedID WHERE position <= 10
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.expressions import convert_temperature, from_epoch_millis
@@ -13,10 +13,13 @@ from tessera.session import scratch_path, table_name, use_utc
 from tessera.sinks.files import write_partitioned
 from tessera.sources import schemas
 from tessera.sources.files import read_landed, scan_file
+from tessera.streaming.streams import read_updates, run_to_completion, stream_files, stream_replace_files
 from tessera.tables.catalog import recover_partitions, register_external_table, replace_table_as
 
 log = logging.getLogger(__name__)
 
+SILENCE_MILLIS = 7 * 24 * 60 * 60 * 1000
+
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed sensor readings through the declared schema."""
@@ -84,6 +87,31 @@ def sensor_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                       table_name("sensor_readings_by_country", data_dir))
 
 
+def find_silences(spark: SparkSession, source_dir: str, glob: str, path: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
+    """Take in every unseen file of readings and return all silences of more than a week, lasting ones with no return.
+
+    The stream keeps each sensor's first and last reading per stretch of seven days.
+    No silence fits into a stretch, so these rows are all it takes, and a late reading
+    corrects a silence that was reported before.
+    """
+    use_utc(spark)
+    readings = stream_files(spark, source_dir, fmt, schemas.SENSOR_READINGS, glob=glob).where("device_id IS NOT NULL AND timestamp IS NOT NULL")
+    seen = readings.groupBy("device_id", F.floor(F.col("timestamp") / SILENCE_MILLIS).alias("stretch")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    run_to_completion(stream_replace_files(seen, path, checkpoint, mode="update"))
+    stretches = read_updates(spark, path, ["device_id", "stretch"])
+    latest = stretches.agg(F.max("last")).first()[0]
+    following = F.lead("first").over(Window.partitionBy("device_id").orderBy("stretch"))
+    return (stretches.withColumn("next", following).where(F.coalesce("next", F.lit(latest)) - F.col("last") > SILENCE_MILLIS)
+            .select("device_id", F.timestamp_millis("last").alias("silent_since"), F.timestamp_millis("next").alias("returned_at")))
+
+
+def silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence of a sensor that lasted or lasts for more than a week, and when the sensor returned."""
+    root = scratch_path(spark, "silent_sensors", data_dir)
+    return find_silences(spark, data_dir.rstrip("/"), "sensor_readings.parquet", f"{root}/stretches", f"{root}/_checkpoint")
+
+
 # Reference SQL (DuckDB dialect) over the landed tables registered as views.
 CONVERT_SENSOR_TEMPERATURES_SQL = """
 SELECT device_id, timestamp, scale, temp,
@@ -104,3 +132,10 @@ FROM r GROUP BY ALL
 """
 
 SENSOR_PARTITIONED_TABLE_SQL = "SELECT cn, count(*) AS row_count FROM sensor_readings GROUP BY cn"
+
+SILENT_SENSORS_SQL = f"""
+WITH r AS (SELECT DISTINCT device_id, timestamp AS t FROM sensor_readings),
+n AS (SELECT *, lead(t) OVER (PARTITION BY device_id ORDER BY t) AS next, max(t) OVER () AS latest FROM r)
+SELECT device_id, make_timestamp(t * 1000) AS silent_since, make_timestamp(next * 1000) AS returned_at
+FROM n WHERE coalesce(next, latest) - t > {SILENCE_MILLIS}
+"""
