@@ -21,7 +21,6 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from tessera.ml.models import classification_accuracy, fit_multinomial
 from tessera.operators.cleaning import split_by_key
-from tessera.sources.images import pixel_values
 
 log = logging.getLogger(__name__)
 
@@ -38,22 +37,21 @@ def scaled_pixels() -> Callable[[np.ndarray], np.ndarray]:
 def featurize_images(df: DataFrame, make_model: ModelFactory = scaled_pixels, output: str = "features") -> DataFrame:
     """Apply a caller-supplied model to every image's pixels in parallel.
 
-    Pixels travel to Python in Arrow batches; the model is built once per
-    task and applied to each batch as one (rows x pixels) array.
+    Pixels travel to Python as bytes in Arrow batches; the model is built once
+    per task and applied to each batch as one (rows x pixels) array.
     """
     @F.pandas_udf(ArrayType(DoubleType()))
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = make_model()
         for pixels in batches:
-            rows = [np.asarray(p, dtype=np.float64) for p in pixels]
+            rows = [np.frombuffer(p, np.uint8).astype(np.float64) for p in pixels]
             if rows and len({r.shape for r in rows}) == 1:
                 out = list(np.asarray(model(np.stack(rows)), dtype=np.float64))
             else:
                 out = [np.asarray(model(r[None, :]), dtype=np.float64)[0] for r in rows]
             yield pd.Series(out)
 
-    pixels = pixel_values("data").cast("array<double>")
-    return df.withColumn(output, array_to_vector(apply(pixels)))
+    return df.withColumn(output, array_to_vector(apply("data")))
 
 
 def classify_images(images: DataFrame, make_model: ModelFactory = scaled_pixels, seed: int = 42,

@@ -78,17 +78,19 @@ def csv_table_name(path: str) -> str:
     return stem.replace(" ", "_").replace("-", "")
 
 
-def stage_directory(spark: SparkSession, paths: Sequence[str], database: str, mode: str = "overwrite") -> list[str]:
-    """Save each CSV file as its own managed table with SQL-friendly names.
+def stage_directory(spark: SparkSession, folder: str, database: str, mode: str = "overwrite") -> list[str]:
+    """Save every CSV in ``folder`` as its own managed table with SQL-friendly names.
 
-    ``paths`` are the files found in the folder.  Returns the qualified table
-    names created.
+    A CSV is a file, or a folder of part files, whose name ends in ``.csv``.  Returns
+    the qualified names of the tables, in the order of the file names.
     """
     job_database(spark, database)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*.[cC][sS][vV]")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
     created = []
-    for p in sorted(paths):
-        name = f"`{database}`.`{sanitize_name(csv_table_name(p))}`"
-        df = sanitize_columns(spark.read.csv(p, header=True, inferSchema=True))
+    for path in sorted(f.getPath().toString() for f in found):
+        name = f"`{database}`.`{sanitize_name(csv_table_name(path))}`"
+        df = sanitize_columns(spark.read.csv(path, header=True, inferSchema=True))
         df.write.mode(mode).saveAsTable(name)
         created.append(name)
     return created

@@ -33,8 +33,3 @@ def scan_labelled_images(spark: SparkSession, root: str, exclude_folders: tuple[
     if exclude_folders:
         out = out.where(~folder.isin(list(exclude_folders)))
     return out
-
-
-def pixel_values(data: str = "data") -> F.Column:
-    """The bytes of an image's pixel buffer as integers 0-255, in buffer order."""
-    return F.expr(f"transform(sequence(1, length({data})), i -> CAST(conv(hex(substr({data}, i, 1)), 16, 10) AS INT))")

@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.ml.images import featurize_images
 from tessera.sinks import files as sinks
 from tessera.sources import files as sources
 from tessera.sources import schemas
@@ -69,3 +70,17 @@ def test_text_and_positional_names(spark, scratch):
     assert sources.scan_text(spark, f"{scratch}/rows.csv").count() == 2
     with pytest.raises(ValueError):
         sources.rename_positional(df, ["only_one"])
+
+
+def test_every_csv_of_a_folder_becomes_a_table(spark, scratch):
+    for stem, rows in (("Team Codes-2024.csv", 2), ("b.CSV", 3), ("notes.txt", 1)):
+        with open(f"{scratch}/{stem}", "w", encoding="utf-8") as file:
+            file.write("Team name,n\n" + "x,1\n" * rows)
+    created = sinks.stage_directory(spark, scratch, "staged_folder_test")
+    assert [spark.table(name).count() for name in created] == [2, 3]
+    assert sinks.stage_directory(spark, f"{scratch}/none", "staged_folder_test") == []
+
+
+def test_image_bytes_reach_the_model_as_numbers(spark):
+    images = spark.createDataFrame([(1, bytearray([0, 51, 255])), (2, bytearray([102]))], "id int, data binary")
+    assert {r.id: list(r.features) for r in featurize_images(images).collect()} == {1: [0.0, 0.2, 1.0], 2: [0.4]}
