@@ -1,18 +1,18 @@
-"""Near-copies among embedding vectors of one label, found with a subspace pigeonhole join.
+"""Near-copies among embedding vectors of one label, found by comparing blocks of vectors.
 
-Unit vectors are rotated and cut into subspaces.  If two vectors are close, at
-least one subspace holds no more than its share of their squared distance.  Each
-subspace is therefore range-joined on its own: vectors are sorted by its first
-coordinate, packed into tiles, and only tiles whose ranges come near enough are
-compared.  Every candidate is confirmed by its cosine in double precision.
+The vectors of a label are dealt into blocks, and every two blocks meet once, in a
+task of their own.  A block holds as many vectors as a task can compare in memory,
+so a vector travels to few tasks.  Every pair is judged by its cosine in double
+precision.
 
-A tile pair reports sums and a spanning set of links, not pairs, so a large group
-of near-copies yields no more rows than it has vectors.
+Two blocks report sums and a spanning set of links, not pairs, so a large group of
+near-copies yields no more rows than it has vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,106 +23,64 @@ from tessera.llm.components import connected_components
 from tessera.session import ensure_checkpoint_dir
 from tessera.sources.files import read_landed
 
-SUBSPACES = 4
-TILE = 1024
-SCALE = 1 << 22  # rotated coordinates are whole numbers, so sums of squares are the same in every order
-SLACK = 1e-5  # covers their rounding
-TILES = "label string, size int, subspace int, tile string, low double, high double, ids binary, copies binary, units binary, turned binary"
-
-
-def rotation(size: int) -> np.ndarray:
-    """A fixed random rotation; it spreads every vector's length evenly over the subspaces."""
-    q, r = np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))
-    return q * np.sign(np.diag(r))
-
-
-def _subspaces(size: int) -> list[slice]:
-    cuts = np.linspace(0, size, min(SUBSPACES, size) + 1).astype(int)
-    return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
-
-
-def _prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unit vectors and their rotations; vectors without a direction are left out."""
-    for batch in batches:
-        by_size: dict[int, list[tuple]] = {}
-        for row in zip(*(batch[c].to_pylist() for c in ("id", "label", "copies")), batch["embedding"], strict=True):
-            vector = row[3].values.to_numpy(zero_copy_only=False).astype(float)
-            if len(vector) and np.isfinite(vector).all() and vector.any():
-                by_size.setdefault(len(vector), []).append((*row[:3], vector / np.abs(vector).max()))
-        for size, rows in by_size.items():
-            ids, labels, copies, vectors = zip(*rows, strict=True)
-            units = np.stack(vectors)
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
-            turned = np.rint(units @ rotation(size) * SCALE).astype("int32")
-            yield pa.RecordBatch.from_pydict({
-                "id": ids, "label": labels, "copies": copies, "size": pa.array([size] * len(ids), pa.int32()),
-                "unit": [u.tobytes() for u in units], "turned": [t.tobytes() for t in turned],
-                "leads": [[float(t[s.start]) / SCALE for s in _subspaces(size)] for t in turned]})
-
-
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack rows sorted by label, size, subspace and lead into tiles of at most ``TILE`` rows."""
-    for batch in batches:
-        table = batch.to_pydict()
-        keys = list(zip(table["label"], table["size"], table["subspace"], strict=True))
-        cuts = [i for i in range(1, len(keys)) if keys[i] != keys[i - 1]]
-        for a, b in zip([0, *cuts], [*cuts, len(keys)], strict=True):
-            for start in range(a, b, TILE):
-                rows = slice(start, min(start + TILE, b))
-                ids = np.array(table["id"][rows], "int64")
-                lead = table["lead"][rows]
-                yield pa.RecordBatch.from_pylist([{
-                    "label": keys[a][0], "size": keys[a][1], "subspace": keys[a][2], "tile": f"{lead[0]:+.9f} {ids[0]}",
-                    "low": min(lead), "high": max(lead), "ids": ids.tobytes(),
-                    "copies": np.array(table["copies"][rows], "int64").tobytes(),
-                    "units": b"".join(table["unit"][rows]), "turned": b"".join(table["turned"][rows])}], pa.schema([
-                        ("label", pa.string()), ("size", pa.int32()), ("subspace", pa.int32()), ("tile", pa.string()),
-                        ("low", pa.float64()), ("high", pa.float64()), *((c, pa.binary()) for c in ("ids", "copies", "units", "turned"))]))
-
-
-def _linked(a: dict, b: dict, min_cosine: float) -> np.ndarray:
-    """Which rows of tile ``a`` link to which of ``b``, for links that belong to this subspace."""
-    size = a["size"]
-    units = [np.frombuffer(t["units"]).reshape(-1, size) for t in (a, b)]
-    linked = units[0] @ units[1].T >= min_cosine
-    if a["tile"] == b["tile"]:
-        linked = np.triu(linked, 1)
-    turned = [np.frombuffer(t["turned"], "int32").reshape(-1, size).astype(float) for t in (a, b)]
-    for k, part in enumerate(_subspaces(size)):
-        if k > a["subspace"] or not linked.any():
-            break
-        x, y = (t[:, part] for t in turned)
-        apart = (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * (x @ y.T)
-        within = apart <= budget(size, part, min_cosine) * SCALE**2
-        linked &= within if k == a["subspace"] else ~within  # a pair belongs to the first subspace that finds it
-    return linked
-
-
-def budget(size: int, part: slice, min_cosine: float) -> float:
-    """A subspace's share of the largest squared distance between linked unit vectors."""
-    return (2 - 2 * min_cosine) * (part.stop - part.start) / size + SLACK
-
-
-def _compare(min_cosine: float):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+TILE = 32_768  # vectors of a block, if they have up to TILE_SIZE numbers; longer ones make smaller blocks
+TILE_SIZE = 64
+ROWS, COLUMNS = 1024, 4096  # cosines held at once
+
+
+def _prepare(kind: str):
+    """Each vector as bytes, with a digest that copies share; both are null for a vector without a direction."""
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                a, b = row["a"], row["b"]
-                linked = _linked(a, b, min_cosine)
-                ids = [np.frombuffer(t["ids"], "int64") for t in (a, b)]
-                copies = [np.frombuffer(t["copies"], "int64") for t in (a, b)]
-                links = [linked @ copies[1], copies[0] @ linked]
-                roots = [i.copy() for i in ids]
-                while linked.any():  # the smallest id that links within the two tiles lead to
-                    before = [r.copy() for r in roots]
-                    roots[0] = np.minimum(roots[0], np.where(linked, roots[1], ids[0][:, None]).min(1))
-                    roots[1] = np.minimum(roots[1], np.where(linked, roots[0][:, None], ids[1]).min(0))
-                    if a["tile"] == b["tile"]:
-                        roots[0] = roots[1] = np.minimum(*roots)
-                    if all((r == o).all() for r, o in zip(roots, before, strict=True)):
-                        break
-                found = pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, links, roots)], ["id", "links", "root"])
-                yield found.filter(pa.array(np.concatenate(links) > 0))
+            packed = []
+            for row in batch["embedding"]:
+                vector = None if row.values is None or row.values.null_count else row.values.to_numpy(zero_copy_only=False).astype(kind)
+                usable = vector is not None and len(vector) and np.isfinite(vector).all() and vector.any()
+                packed.append(vector.tobytes() if usable else None)
+            digests = [v and blake2b(v, digest_size=16).digest() for v in packed]
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["label"], pa.array(digests, pa.binary()), pa.array(packed, pa.binary())],
+                                             ["vec_id", "label", "digest", "vector"])
+
+    return prepare
+
+
+def _units(vectors: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """Vectors of one length, scaled to length 1."""
+    found = np.frombuffer(b"".join(vectors.to_pylist()), kind).reshape(len(vectors), -1).astype(float)
+    found /= np.abs(found).max(1, keepdims=True)
+    return found / np.linalg.norm(found, axis=1, keepdims=True)
+
+
+def _join(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``parent``, each row's smallest known relative, after linking the rows ``a`` with the rows ``b``."""
+    while (apart := parent[a] != parent[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
+        while (parent != (higher := parent[parent])).any():
+            parent = higher
+    return parent
+
+
+def _compare(kind: str, min_cosine: float):
+    """Links of the vectors in two blocks (or within one), and the smallest id they lead to there."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        ids, copies, block = (table[c].to_numpy() for c in ("id", "copies", "block"))
+        units, links, parent = _units(table["vector"], kind), np.zeros(len(ids), "int64"), np.arange(len(ids))
+        within = table["x"][0] == table["y"][0]
+        left, right = np.flatnonzero(block == table["x"][0].as_py()), np.flatnonzero(block == table["y"][0].as_py())
+        for i in range(0, len(left), ROWS):
+            a = left[i:i + ROWS]
+            for j in range(i if within else 0, len(right), COLUMNS):
+                b = right[j:j + COLUMNS]
+                near = units[a] @ units[b].T >= min_cosine
+                if within and j == i:
+                    near = np.triu(near, 1)
+                x, y = a[(found := np.nonzero(near))[0]], b[found[1]]
+                np.add.at(links, x, copies[y])
+                np.add.at(links, y, copies[x])
+                parent = _join(parent, x, y)
+        return pa.table({"id": ids, "links": links, "root": ids[parent]}).filter(pa.array(links > 0))
 
     return compare
 
@@ -136,34 +94,33 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.98) -> DataFrame:
     empty, zero or hold a null or a number that is not finite, have no links.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    kind, sent = ("float32", "array<float>") if single else ("float64", "array<double>")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
-                          F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = "vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL)"
-    distinct = rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    ready = distinct.mapInArrow(_prepare, "id long, label string, copies long, size int, unit binary, turned binary, "
-                                          "leads array<double>").checkpoint()
-
-    order = ["label", "size", "subspace", "lead", "id"]
-    placed = ready.select("id", "label", "copies", "size", "unit", "turned", F.posexplode("leads").alias("subspace", "lead"))
-    tiles = placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_tiles, TILES).checkpoint()
-    reach = F.sqrt(F.lit(2 - 2 * min_cosine) * F.ceil(F.col("a.size") / SUBSPACES) / F.col("a.size") + SLACK)
-    near = ((F.col("a.label") == F.col("b.label")) & (F.col("a.size") == F.col("b.size"))
-            & (F.col("a.subspace") == F.col("b.subspace")) & (F.col("a.tile") <= F.col("b.tile"))
-            & (F.col("b.low") - F.col("a.high") <= reach) & (F.col("a.low") - F.col("b.high") <= reach))
-    pairs = tiles.alias("a").join(tiles.alias("b"), near).select(F.struct("a.*").alias("a"), F.struct("b.*").alias("b"))
-    found = pairs.repartition(F.col("a.tile"), F.col("b.tile")).mapInArrow(
-        _compare(min_cosine), "id long, links long, root long").checkpoint()
+                          F.col("embedding").cast(sent).alias("embedding"))
+    packed = rows.mapInArrow(_prepare(kind), "vec_id long, label string, digest binary, vector binary")
+    usable = packed.where("vec_id IS NOT NULL AND label IS NOT NULL AND digest IS NOT NULL")
+    ready = usable.groupBy("label", "digest").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"),
+                                                  F.first("vector").alias("vector")).checkpoint()
+
+    group = ["label", "size"]
+    sized = ready.select("id", "copies", "label", F.octet_length("vector").alias("size"), "vector")
+    room = F.greatest(F.lit(1), F.floor(F.lit(TILE) / F.greatest(F.lit(1), F.col("size") / (np.dtype(kind).itemsize * TILE_SIZE))))
+    blocks = sized.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).select(*group, F.ceil(F.col("n") / room).alias("blocks"))
+    dealt = (sized.join(blocks, group).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    pairs = dealt.select("id", "copies", "vector", "block", *group, F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+    found = pairs.groupBy(*group, "x", "y").applyInArrow(_compare(kind, min_cosine), "id long, links long, root long").checkpoint()
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     component = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    group = (ready.select("id", "copies").join(links, "id", "left").join(component, "id", "left")
-             .select("id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "id").alias("component_id")))
-    member = distinct.select("label", "embedding", "id").join(group, "id").drop("id")
-    usable_rows = rows.where(usable).join(member, ["label", "embedding"], "left").select("vec_id", "n_links", "component_id")
-    rest = rows.where(f"NOT coalesce({usable}, false)").select("vec_id", F.lit(None).cast("long"), F.lit(None).cast("long"))
-    return usable_rows.union(rest).select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                                          F.coalesce("component_id", "vec_id").alias("component_id"))
+    member = (ready.select("label", "digest", "id", "copies").join(links, "id", "left").join(component, "id", "left")
+              .select("label", "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                      F.coalesce("component", "id").alias("component_id")))
+    # A row without an id belongs to no group, whatever its vector.
+    keyed = packed.select("vec_id", "label", F.when(F.col("vec_id").isNotNull(), F.col("digest")).alias("digest"))
+    return keyed.join(member, ["label", "digest"], "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
+import os
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.llm import vectors
 
@@ -50,3 +53,18 @@ def test_landed_vectors(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
     got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(spark, sf001).collect()}
     assert got == expected(rows)
+
+
+def test_vectors_travel_to_few_tasks(spark):
+    """Made-up vectors of one label; what the search writes to disk stays near their own size."""
+    folders = [str(f) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def files():
+        return {path: os.path.getsize(path) for top in folders for at, _, names in os.walk(top) for name in names
+                if os.path.exists(path := os.path.join(at, name))}
+
+    embedding = F.array(*[F.randn(seed) for seed in range(64)]).cast("array<float>").alias("embedding")
+    df = spark.range(20_000).select(F.col("id").alias("vec_id"), embedding, F.lit(1).alias("label"))
+    before = files()
+    assert vectors.linked_vectors(df).where("n_links = 0").count() == 20_000
+    assert sum(size for path, size in files().items() if path not in before) < 6 * 20_000 * 64 * 4
