@@ -23,6 +23,7 @@ Schema = StructType | str
 OUTPUT_MODES = ("append", "complete", "update")
 BATCH_COLUMN = "ingest_batch"
 NO_FILE_IS_TOO_OLD = "36500d"
+ROWS_PER_FILE = 1_000_000
 
 
 def stream_files(spark: SparkSession, path: str, fmt: str, schema: Schema, glob: str | None = None,
@@ -125,18 +126,22 @@ def partitioned_batch_writer(path: str, by: Sequence[str], fmt: str = "parquet",
 
     Batch ``n`` writes ``<by...>/ingest_batch=n`` with dynamic partition
     overwrite, so a replay of batch ``n`` after a failure replaces its own
-    output and nothing else.  With ``table``, the partitions the batch wrote
-    are added to that catalog table, so readers see them without listing
-    the whole table.
+    output and nothing else.  A batch's partitions are shared out among the
+    cores, since a small landed file may hold rows of very many.  With
+    ``table``, the partitions the batch wrote are added to that catalog table,
+    so readers see them without listing the whole table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).persist()
         try:
-            (rows.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(*by, BATCH_COLUMN).save(path))
+            # One row per partition written by this batch.
+            parts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).collect()
+            pieces = max((r["_rows"] for r in parts), default=0) // ROWS_PER_FILE + 1
+            piece = [F.floor(F.rand(batch_id) * pieces)] if pieces > 1 else []
+            tasks = max(pieces, rows.sparkSession.sparkContext.defaultParallelism)
+            (rows.repartition(tasks, *by, *piece).write.format(fmt).mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy(*by, BATCH_COLUMN).save(path))
             if table:
-                # One row per partition written by this batch.
-                parts = rows.select(*by).distinct().collect()
                 specs = " ".join(
                     "PARTITION (" + ", ".join(
                         f"`{c}` = '{v}'" for c, v in zip(by, r)) + f", `{BATCH_COLUMN}` = {batch_id})"

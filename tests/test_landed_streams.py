@@ -10,7 +10,7 @@ from tessera.functions.expressions import try_number
 from tessera.operators.cleaning import cast_numeric
 from tessera.plans import flights, game_events, movies, posts
 from tessera.sources import schemas
-from tessera.streaming.streams import read_updates, run_to_completion, stream_files, stream_output_mode, stream_to_files
+from tessera.streaming.streams import partitioned_batch_writer, read_updates, run_to_completion, stream_files, stream_output_mode, stream_to_files
 from tests.oracle import assert_matches
 
 
@@ -71,3 +71,11 @@ def test_only_numbers_become_numbers(spark):
 
 def test_flight_delays_match_sql(spark, sf001):
     assert_matches(flights.flights_via_shared_views(spark, sf001), sf001, flights.FLIGHTS_VIA_SHARED_VIEWS_SQL)
+
+
+def test_partitions_of_a_small_file_are_written_by_several_tasks(spark, scratch):
+    batch = spark.range(400).selectExpr("id", "id % 40 AS day").coalesce(1)
+    partitioned_batch_writer(f"{scratch}/out", ["day"])(batch, 3)
+    files = [f for _, _, names in os.walk(f"{scratch}/out") for f in names if f.endswith(".parquet")]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
+    assert spark.read.parquet(f"{scratch}/out").where("ingest_batch = 3").count() == 400
