@@ -123,10 +123,19 @@ def _drop_partitions(spark: SparkSession, table: str, part_cols: Sequence[str],
         spark.catalog.dropTempView(view)
 
 
-def _partition_filter(part_cols: Sequence[str], values: Sequence[tuple]) -> Column:
-    keys = F.struct(*[F.col(c) for c in part_cols])
-    lits = [F.struct(*[F.lit(v).alias(c) for c, v in zip(part_cols, vals)]) for vals in values]
-    return keys.isin(lits)
+def _in_partitions(df: DataFrame, part_cols: Sequence[str], affected: DataFrame, values: Sequence[tuple]) -> DataFrame:
+    """Rows of ``df`` in the ``affected`` partitions, whose ``values`` are also given.
+
+    The values of each partition column are few even where partitions are many; they keep
+    most other files from being read, and the join leaves out the rest.
+    """
+    for column, found in zip(part_cols, zip(*values)):
+        known = [v for v in set(found) if v is not None]
+        within = F.col(column).isin(known)
+        df = df.where(within | F.col(column).isNull() if None in found else within)
+    names = [f"_affected_{c}" for c in part_cols]
+    same = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(part_cols, names)]
+    return df.join(bounded_broadcast(affected.toDF(*names)), same, "left_semi")
 
 
 def erase_subjects(spark: SparkSession, table: str, key: str | Column, ids: Sequence | DataFrame) -> int:
@@ -148,18 +157,20 @@ def erase_subjects(spark: SparkSession, table: str, key: str | Column, ids: Sequ
         subjects = bounded_broadcast(ids.select(ids.columns[0]).distinct().toDF("_subject"))
         keyed = df.withColumn("_key", key_col)
         hits = keyed.join(subjects, keyed["_key"] == subjects["_subject"], "left_semi")
+        found = hits.select(*part_cols).distinct().checkpoint()
         # One row per affected partition: bounded by the partition count.
-        affected = [tuple(r) for r in hits.select(*part_cols).distinct().collect()]
+        affected = [tuple(r) for r in found.collect()]
         if not affected:
             return 0
-        scoped = keyed.where(_partition_filter(part_cols, affected))
+        scoped = _in_partitions(keyed, part_cols, found, affected)
         kept = scoped.join(subjects, scoped["_key"] == subjects["_subject"], "left_anti").drop("_key")
     else:
         subject = key_col.isin(list(ids))
-        affected = [tuple(r) for r in df.where(subject).select(*part_cols).distinct().collect()]
+        found = df.where(subject).select(*part_cols).distinct().checkpoint()
+        affected = [tuple(r) for r in found.collect()]
         if not affected:
             return 0
-        kept = df.where(_partition_filter(part_cols, affected)).where(~F.coalesce(subject, F.lit(False)))
+        kept = _in_partitions(df, part_cols, found, affected).where(~F.coalesce(subject, F.lit(False)))
     with _staged(table, kept) as staged:
         remaining = {tuple(r) for r in staged.select(*part_cols).distinct().collect()}
         _overwrite_partitions(spark, table, staged)
