@@ -9,6 +9,7 @@ import pytest
 from tessera.functions.expressions import try_number
 from tessera.operators.cleaning import cast_numeric
 from tessera.plans import flights, game_events, movies, posts
+from tessera.session import scratch_path
 from tessera.sources import schemas
 from tessera.streaming.streams import partitioned_batch_writer, read_updates, run_to_completion, stream_files, stream_output_mode, stream_to_files
 from tests.oracle import assert_matches
@@ -73,6 +74,13 @@ def test_flight_delays_match_sql(spark, sf001):
     assert_matches(flights.flights_via_shared_views(spark, sf001), sf001, flights.FLIGHTS_VIA_SHARED_VIEWS_SQL)
 
 
+@pytest.mark.parametrize("job", [game_events.stream_event_counts])
+def test_many_small_files_share_a_batch(spark, in_parts, job):
+    job(spark, in_parts)
+    commits = f"{scratch_path(spark, job.__name__, in_parts)}/_checkpoint/commits".removeprefix("file:")
+    assert [f for f in os.listdir(commits) if f.isdigit()] == ["0"]
+
+
 def test_partitions_of_a_small_file_are_written_by_several_tasks(spark, scratch):
     batch = spark.range(400).selectExpr("id", "id % 40 AS day").coalesce(1)
     partitioned_batch_writer(f"{scratch}/out", ["day"])(batch, 3)
