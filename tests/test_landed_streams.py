@@ -74,7 +74,7 @@ def test_flight_delays_match_sql(spark, sf001):
     assert_matches(flights.flights_via_shared_views(spark, sf001), sf001, flights.FLIGHTS_VIA_SHARED_VIEWS_SQL)
 
 
-@pytest.mark.parametrize("job", [game_events.stream_event_counts])
+@pytest.mark.parametrize("job", [game_events.stream_event_counts, game_events.stream_events_with_device_type])
 def test_many_small_files_share_a_batch(spark, in_parts, job):
     job(spark, in_parts)
     commits = f"{scratch_path(spark, job.__name__, in_parts)}/_checkpoint/commits".removeprefix("file:")
