@@ -24,6 +24,8 @@ from tessera.operators.cleaning import split_by_key
 
 log = logging.getLogger(__name__)
 
+IMAGES_PER_TASK = 10_000
+
 ModelFactory = Callable[[], Callable[[np.ndarray], np.ndarray]]
 
 
@@ -67,7 +69,9 @@ def classify_images(images: DataFrame, make_model: ModelFactory = scaled_pixels,
         # Unseen test labels get an extra index, so they count as errors.
         indexer = StringIndexer(inputCol="image_label", outputCol="label", stringOrderType="frequencyDesc",
                                 handleInvalid="keep").fit(train)
-        model = fit_multinomial(indexer.transform(train))
+        # Small image files are read by very many tasks; training, which passes over the rows again and again, needs few.
+        tasks = train.sparkSession.sparkContext.defaultParallelism + train.count() // IMAGES_PER_TASK
+        model = fit_multinomial(indexer.transform(train).coalesce(tasks))
     finally:
         train.unpersist()
     test = labelled.where(F.col("split") == "test")
