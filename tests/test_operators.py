@@ -1,8 +1,11 @@
+import re
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import cleaning, relational, udfs
+from tessera.operators.text import word_tokens
 from tessera.sinks.files import csv_table_name
 
 
@@ -142,3 +145,10 @@ def test_persist_and_score_round_trip(spark, scratch):
     export_predictions(after, f"{scratch}/csv", ["x", "prediction"], ["zero", "one"])
     back = spark.read.option("header", True).csv(f"{scratch}/csv")
     assert back.columns == ["x", "prediction", "probability_zero", "probability_one"] and back.count() == 40
+
+
+def test_word_tokens_are_ascii_words_made_without_interpreted_functions(spark):
+    texts = ["", "  ", "Ab_1--c", "Straße, naïve", "a b١c", "x😀y", "-lead trail-", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", word_tokens(F.col("t")).alias("w"))
+    assert {r.t: r.w for r in df.collect()} == {t: t if t is None else re.findall("[a-z0-9_]+", t.lower()) for t in texts}
+    assert "lambda" not in df._jdf.queryExecution().optimizedPlan().toString()
