@@ -1,12 +1,12 @@
 """Encoding texts to the ids of a SentencePiece merge vocabulary, and back.
 
 A text is cut where no piece of the vocabulary can reach across, mostly before
-spaces.  Each new segment is merged with an agenda of adjacent symbol pairs,
-best score first, leftmost first among equals: a heap, or for the usual short
-segment the plain list of all pairs' scores.  The result is compared
-with the sentencepiece library's before it is remembered, so every distinct
-segment of every Arrow batch is checked once per worker.  Should they ever
-differ, the library's ids are used, and the difference is counted.
+spaces.  The adjacent symbol pairs of each new segment are merged, best score
+first, leftmost first among equals: from a heap, or for the usual short
+segments in one array, thousands side by side.  The result is compared with
+the sentencepiece library's before it is remembered, so every distinct segment
+is checked when a worker first meets it.  Should they ever differ, the
+library's ids are used, and the difference is counted.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +30,12 @@ from tessera.llm.text import read_documents, whole_row
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 SHORT = 40  # characters
+SIDE_BY_SIDE = 4_096  # short segments merged in one array
+COMPARED = 50_000  # segments merged before they are compared with the library
+IN_ONE_TEXT = 64  # segments that the library encodes as one text
+LOOKED_UP = 1_000_000  # characters whose segments are held at once
+SYMBOL_BITS = 21  # enough for all ids and characters
+NOTHING = (1 << SYMBOL_BITS) - 1
 NEVER = float("inf")
 MAX_REMEMBERED = 400_000  # segments; bounds a worker's memory, about 120 MB
 
@@ -49,8 +55,13 @@ class MergeVocabulary:
         self.scores = {p: -self.library.get_score(i) for p, i in self.ids.items()}
         self.surfaces = [self._surface(i, names[i], i in special) for i in ids]
         self.spaced = {i for p, i in self.ids.items() if p[0] == SPACE}
-        self.segments: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.characters = len(ids) + np.arange(0x110000)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+        self.pairs = self._pairs()
+        self.segments: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.differing = 0  # segments that the library encoded differently
         self.pattern, self.separator = self._pattern()
 
@@ -71,26 +82,71 @@ class MergeVocabulary:
         lone = re.escape(alone)
         return re.compile(f"[{lone}]|{SPACE}+[^{SPACE}{lone}]*|[^{SPACE}{lone}]+"), "\n"
 
-    def merge(self, segment: str) -> tuple[int, ...]:
-        """Ids of one segment, whose spaces are already written as pieces write them."""
-        out: list[int] = []
-        for symbol in (self._merge_short if len(segment) <= SHORT else self._merge_long)(segment):
-            i = self.ids.get(symbol)
-            out += [i] if i is not None else [self.bytes[f"<0x{b:02X}>"] for b in symbol.encode()]
-        return tuple(out)
-
-    def _merge_short(self, segment: str) -> list[str]:
-        score, symbols = self.scores.get, list(segment)
-        agenda = [score(a + b, NEVER) for a, b in pairwise(segment)]
-        while agenda and (best := min(agenda)) != NEVER:
-            i = agenda.index(best)
-            del agenda[i]
-            symbols[i] += symbols.pop(i + 1)
-            if i < len(agenda):
-                agenda[i] = score(symbols[i] + symbols[i + 1], NEVER)
-            if i:
-                agenda[i - 1] = score(symbols[i - 1] + symbols[i], NEVER)
-        return symbols
+    def _symbol(self, text: str) -> int | None:
+        """The id of a piece, or a number beyond all ids for any other character."""
+        return self.ids.get(text, len(self.surfaces) + ord(text) if len(text) == 1 else None)
+
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted pairs of symbols that make a piece, with its score and id; the last entry stands for all others."""
+        made = [(np.iinfo("int64").max, NEVER, 0)]
+        for piece, i in self.ids.items():
+            halves = ((self._symbol(piece[:n]), self._symbol(piece[n:])) for n in range(1, len(piece)))
+            made += [(a << SYMBOL_BITS | b, self.scores[piece], i) for a, b in halves if a is not None and b is not None]
+        keys, scores, ids = zip(*sorted(made))
+        return np.array(keys), np.array(scores), np.array(ids)
+
+    def merge(self, segments: list[str]) -> list[bytes]:
+        """32-bit ids of each segment, whose spaces are already written as pieces write them."""
+        out = [b""] * len(segments)
+        order = sorted(range(len(segments)), key=lambda i: len(segments[i]))
+        short = [i for i in order if len(segments[i]) <= SHORT]
+        for start in range(0, len(short), SIDE_BY_SIDE):
+            part = short[start:start + SIDE_BY_SIDE]
+            for row, symbols in self._merge_short([segments[i] for i in part]):
+                out[part[row]] = symbols
+        for i in order[len(short):]:
+            out[i] = self._ids_of([self._symbol(s) for s in self._merge_long(segments[i])])
+        return out
+
+    def _ids_of(self, symbols: list[int]) -> bytes:
+        """Ids of symbols; characters that are no pieces become their bytes."""
+        known, ids = len(self.surfaces), array("i")
+        for s in symbols:
+            ids.extend([s] if s < known else [self.bytes[f"<0x{b:02X}>"] for b in chr(s - known).encode()])
+        return ids.tobytes()
+
+    def _merge_short(self, segments: list[str]) -> Iterator[tuple[int, bytes]]:
+        """Number and ids of each segment.  Segments are rows of one array; each step merges the best pair of every row."""
+        keys, scores, made = self.pairs
+
+        def pairs_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            key = left << SYMBOL_BITS | right
+            at = keys.searchsorted(key)
+            return np.where(keys[at] == key, at, len(keys) - 1)
+
+        lengths = np.array([len(s) for s in segments])
+        column = np.arange(lengths.max() + 2)
+        rows = np.full((len(segments), len(column)), NOTHING)
+        rows[(column > 0) & (column <= lengths[:, None])] = self.characters[np.frombuffer("".join(segments).encode("utf-32-le"), "uint32")]
+        pairs, number = pairs_of(rows[:, :-1], rows[:, 1:]), np.arange(len(segments))
+        while len(number):
+            best = scores[pairs].argmin(axis=1)  # the leftmost among equals
+            pair = pairs[np.arange(len(number)), best]
+            done = pair == len(keys) - 1
+            if done.any():
+                final = rows[done]
+                real, odd = final != NOTHING, ((final >= len(self.surfaces)) & (final != NOTHING)).any(axis=1)
+                ids, ends = final[real].astype("int32"), real.sum(axis=1).cumsum().tolist()
+                data = ids.tobytes()
+                for row, start, end, unknown in zip(number[done].tolist(), [0, *ends], ends, odd.tolist()):
+                    yield row, self._ids_of(ids[start:end].tolist()) if unknown else data[4 * start:4 * end]
+                rows, pairs, number, best, pair = (x[~done] for x in (rows, pairs, number, best, pair))
+            column, each = column[:-1], np.arange(len(number))
+            rows[each, best] = made[pair]
+            rows = rows[np.arange(rows.shape[1]) != best[:, None] + 1].reshape(len(number), len(column))
+            pairs = pairs[column != best[:, None]].reshape(len(number), len(column) - 1)
+            pairs[each, best - 1] = pairs_of(rows[each, best - 1], rows[each, best])
+            pairs[each, best] = pairs_of(rows[each, best], rows[each, best + 1])
 
     def _merge_long(self, segment: str) -> list[str]:
         scores, symbols, n = self.scores, list(segment), len(segment)
@@ -116,33 +172,54 @@ class MergeVocabulary:
                     heappush(agenda, (scores[new], previous, new))
         return [s for s in symbols if s]
 
-    def learn(self, segments: list[str]) -> None:
+    def learn(self, segments: Iterable[str]) -> None:
         """Merge the segments that are new, compare them with the library and remember them."""
         if len(self.segments) > MAX_REMEMBERED // 2:  # what has not been met since the last time is forgotten
             self.older, self.segments = self.segments, {}
         missing = [s for s in set(segments) if s not in self.segments]
         self.segments.update((s, self.older[s]) for s in missing if s in self.older)
         new = [s for s in missing if s not in self.older]
+        for start in range(0, len(new), COMPARED):
+            part = new[start:start + COMPARED]
+            self.segments.update(zip(part, self._compared(part, self.merge(part)), strict=True))
+
+    def _compared(self, segments: list[str], ours: list[bytes]) -> list[bytes]:
+        """``ours``, or the library's ids where they differ."""
         # The library puts a space before each text; segments therefore follow a separator.
-        texts = [self.separator + s if self.separator else s[1:] for s in new]
-        lead = len(self.library.encode(self.separator)) if self.separator else 0
-        for segment, theirs in zip(new, self.library.encode(texts, num_threads=1), strict=True):
-            ours = self.merge(segment)
-            self.differing += ours != tuple(theirs[lead:])
-            self.segments[segment] = tuple(theirs[lead:])
+        lead = array("i", self.library.encode(self.separator)) if self.separator else array("i")
+        if lead:
+            parts = range(0, len(segments), IN_ONE_TEXT)
+            texts = ["".join(self.separator + s for s in segments[i:i + IN_ONE_TEXT]) for i in parts]
+            want = [lead[:-1].tobytes() + b"".join(lead[-1:].tobytes() + s for s in ours[i:i + IN_ONE_TEXT]) for i in parts]
+            if all(array("i", ids).tobytes() == w for ids, w in zip(self.library.encode(texts, num_threads=1), want, strict=True)):
+                return ours
+        texts = [self.separator + s if self.separator else s[1:] for s in segments]
+        theirs = [array("i", ids[len(lead):]).tobytes() for ids in self.library.encode(texts, num_threads=1)]
+        self.differing += sum(map(bytes.__ne__, ours, theirs))
+        return theirs
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids per text; null for null."""
-        flat, ends = array("i"), [0]
+        found, sizes, waiting, characters = [], [], [], 0
+
+        def look_up() -> None:
+            ids = [list(map(self.segments.get, segments)) for segments in waiting]
+            if any(None in each for each in ids):
+                self.learn(chain.from_iterable(waiting))
+                ids = [map(self.segments.__getitem__, segments) for segments in waiting]
+            joined = [b"".join(each) for each in ids]
+            sizes.extend(len(each) // 4 for each in joined)
+            found.append(b"".join(joined))
+            waiting.clear()
+
         for text in texts.to_pylist():
-            segments = self.pattern.findall(SPACE + text.replace(" ", SPACE)) if text else []
-            ids = list(map(self.segments.get, segments))
-            if None in ids:
-                self.learn(segments)
-                ids = map(self.segments.__getitem__, segments)
-            flat.extend(chain.from_iterable(ids))
-            ends.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(np.array(ends, "int32")), pa.array(np.frombuffer(flat, "int32")),
+            waiting.append(self.pattern.findall(SPACE + text.replace(" ", SPACE)) if text else [])
+            characters += len(text or "")
+            if characters > LOOKED_UP:
+                look_up()
+                characters = 0
+        look_up()
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes], dtype="int32")), pa.array(np.frombuffer(b"".join(found), "int32")),
                                         mask=texts.is_null() if texts.null_count else None)
 
     def decode(self, ids: pa.Array) -> pa.Array:

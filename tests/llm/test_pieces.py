@@ -48,6 +48,23 @@ def test_forgets_segments_without_changing_ids(model, texts, monkeypatch):
     assert fresh.differing == 0
 
 
+def test_new_segments_of_many_texts_are_compared_together(model, monkeypatch):
+    vocabulary = pieces.MergeVocabulary(model)
+    encode, calls = vocabulary.library.encode, []
+    monkeypatch.setattr(vocabulary.library, "encode", lambda texts, **options: calls.append(texts) or encode(texts, **options))
+    texts = [f"word{i} zq{i}x é{i}漢" for i in range(2_000)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == encode(texts)
+    assert len(calls) < 10 and vocabulary.differing == 0
+
+
+def test_uses_the_library_where_merging_differs(model, monkeypatch):
+    vocabulary = pieces.MergeVocabulary(model)
+    merge = vocabulary.merge
+    monkeypatch.setattr(vocabulary, "merge", lambda segments: [b"" if s == "▁two" else ids for s, ids in zip(segments, merge(segments))])
+    assert vocabulary.encode(pa.array(["one two three"])).to_pylist() == vocabulary.library.encode(["one two three"])
+    assert vocabulary.differing == 1
+
+
 def test_report_hashes_ids_and_text(spark, sf0001, model):
     library = pieces.vocabulary(model).library
     texts = dict(map(tuple, spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()))
