@@ -17,7 +17,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -173,10 +173,8 @@ class MergeVocabulary:
         return [s for s in symbols if s]
 
     def learn(self, segments: Iterable[str]) -> None:
-        """Merge the segments that are new, compare them with the library and remember them."""
-        if len(self.segments) > MAX_REMEMBERED // 2:  # what has not been met since the last time is forgotten
-            self.older, self.segments = self.segments, {}
-        missing = [s for s in set(segments) if s not in self.segments]
+        """Remember segments again, or merge those that are new and compare them with the library."""
+        missing = set(segments)
         self.segments.update((s, self.older[s]) for s in missing if s in self.older)
         new = [s for s in missing if s not in self.older]
         for start in range(0, len(new), COMPARED):
@@ -203,11 +201,10 @@ class MergeVocabulary:
         found, sizes, waiting, characters = [], [], [], 0
 
         def look_up() -> None:
-            ids = [list(map(self.segments.get, segments)) for segments in waiting]
-            if any(None in each for each in ids):
-                self.learn(chain.from_iterable(waiting))
-                ids = [map(self.segments.__getitem__, segments) for segments in waiting]
-            joined = [b"".join(each) for each in ids]
+            if len(self.segments) > MAX_REMEMBERED // 2:  # what has not been met since the last time is forgotten
+                self.older, self.segments = self.segments, {}
+            self.learn(filterfalse(self.segments.__contains__, chain.from_iterable(waiting)))
+            joined = [b"".join(map(self.segments.__getitem__, segments)) for segments in waiting]
             sizes.extend(len(each) // 4 for each in joined)
             found.append(b"".join(joined))
             waiting.clear()
