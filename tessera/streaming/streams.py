@@ -9,11 +9,15 @@ never duplicates rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote, urlsplit
+from zlib import crc32
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tessera.sources.files import FILE_FORMATS
@@ -53,6 +57,30 @@ def stream_files(spark: SparkSession, path: str, fmt: str, schema: Schema, glob:
     return df
 
 
+def deal_files(spark: SparkSession, path: str, fmt: str, schema: Schema, shares: int) -> dict[int, tuple[str, str]]:
+    """Deal the files under ``path`` among streams: for each share with files, the folder and glob of :func:`stream_files`.
+
+    A file falls to the same share for good, by its path, so each stream's
+    checkpoint knows which of its files it has read.
+    """
+    try:
+        files = spark.read.format(fmt).schema(schema).load(path).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    dealt: dict[int, list[str]] = {}
+    for file in sorted(files):
+        dealt.setdefault(crc32(file.encode()) % shares, []).append(file)
+    root = files[0][:-len(urlsplit(files[0]).path)] if files else ""
+
+    def literal(file: str) -> str:
+        # Escaped twice: a list of whole paths loses one escape when it is taken apart.
+        return re.sub(r"([\\{}\[\]*?,])", r"\\\\\\\1", unquote(urlsplit(file).path.lstrip("/")))
+
+    return {n: (root, "{" + ",".join(map(literal, share)) + "}") for n, share in dealt.items()}
+
+
 def stamp_processing_time(stream: DataFrame, name: str = "arrival_time") -> DataFrame:
     """Add the micro-batch's processing time (equal for every row of a batch)."""
     return stream.withColumn(name, F.current_timestamp())
@@ -121,7 +149,8 @@ def read_updates(spark: SparkSession, path: str, keys: Sequence[str], fmt: str =
 
 
 def partitioned_batch_writer(path: str, by: Sequence[str], fmt: str = "parquet",
-                             table: str | None = None) -> Callable[[DataFrame, int], None]:
+                             table: str | None = None, share: int = 0, shares: int = 1,
+                             tasks: int | None = None) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch under its own batch partition.
 
     Batch ``n`` writes ``<by...>/ingest_batch=n`` with dynamic partition
@@ -129,27 +158,31 @@ def partitioned_batch_writer(path: str, by: Sequence[str], fmt: str = "parquet",
     output and nothing else.  A batch's partitions are shared out among the
     cores, since a small landed file may hold rows of very many.  With
     ``table``, the partitions the batch wrote are added to that catalog table,
-    so readers see them without listing the whole table.
+    so readers see them without listing the whole table.  Where ``shares``
+    streams write to the same ``path``, each numbers its batches apart from
+    the others'; ``tasks`` then says how many cores are there for each.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).persist()
-        try:
-            # One row per partition written by this batch.
-            parts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).collect()
-            pieces = max((r["_rows"] for r in parts), default=0) // ROWS_PER_FILE + 1
-            piece = [F.floor(F.rand(batch_id) * pieces)] if pieces > 1 else []
-            tasks = max(pieces, rows.sparkSession.sparkContext.defaultParallelism)
-            (rows.repartition(tasks, *by, *piece).write.format(fmt).mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy(*by, BATCH_COLUMN).save(path))
-            if table:
-                specs = " ".join(
-                    "PARTITION (" + ", ".join(
-                        f"`{c}` = '{v}'" for c, v in zip(by, r)) + f", `{BATCH_COLUMN}` = {batch_id})"
-                    for r in parts if all(v is not None for v in r))
-                if specs:
-                    rows.sparkSession.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
-        finally:
-            rows.unpersist()
+        number = batch_id * shares + share
+        # One row per partition written by this batch; only the columns of ``by`` are read for it.
+        parts = batch.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).collect()
+        if not parts:
+            return
+        pieces = max(r["_rows"] for r in parts) // ROWS_PER_FILE + 1
+        piece = [F.floor(F.rand(batch_id) * pieces)] if pieces > 1 else []
+        writers = max(pieces, tasks or batch.sparkSession.sparkContext.defaultParallelism)
+        rows = batch.withColumn(BATCH_COLUMN, F.lit(number).cast("bigint"))
+        if writers > 1:
+            rows = rows.repartition(writers, *by, *piece)
+        (rows.write.format(fmt).mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*by, BATCH_COLUMN).save(path))
+        if table:
+            specs = " ".join(
+                "PARTITION (" + ", ".join(
+                    f"`{c}` = '{v}'" for c, v in zip(by, r)) + f", `{BATCH_COLUMN}` = {number})"
+                for r in parts if all(v is not None for v in r))
+            if specs:
+                batch.sparkSession.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
     return write
 
 
@@ -164,6 +197,20 @@ def run_to_completion(query: StreamingQuery, timeout_s: float | None = None) ->
         raise query.exception()
 
 
+def run_side_by_side(writers: Iterable[DataStreamWriter]) -> None:
+    """Start available-now streams together and wait for all; none is left running, even if one fails."""
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.start())
+        for query in queries:
+            run_to_completion(query)
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+
+
 def stream_output_mode(stream: DataFrame, path: str, checkpoint: str, mode: str = "append",
                        fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
     """Write a stream to files in append, complete or update mode.

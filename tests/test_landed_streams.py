@@ -87,3 +87,40 @@ def test_partitions_of_a_small_file_are_written_by_several_tasks(spark, scratch)
     files = [f for _, _, names in os.walk(f"{scratch}/out") for f in names if f.endswith(".parquet")]
     assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
     assert spark.read.parquet(f"{scratch}/out").where("ingest_batch = 3").count() == 400
+
+
+def lake_in(folder):
+    name = os.path.basename(folder).replace("-", "_")
+    return game_events.EventLake(root=f"{folder}/lake", bronze=f"bronze_{name}", silver=f"silver_{name}", gold=f"gold_{name}")
+
+
+def test_streams_share_the_files_of_bronze_and_read_each_once(spark, sf0001, scratch):
+    events = spark.read.parquet(f"{sf0001}/game_events.parquet").where("eventParams.client_event_time IS NOT NULL")
+    lake, source = lake_in(scratch), f"{scratch}/in"
+    events.repartition(12).write.parquet(source)
+    parts = [f for f in os.listdir(source) if f.startswith("part")]
+    for part, name in zip(parts, ("a, b {1} [2] 100%25", "a*", "a?", "ab", "a\\b")):
+        os.rename(f"{source}/{part}", f"{source}/{name}.parquet")
+    for files in (12, 12, 15):
+        if files == 15:
+            events.repartition(3).write.mode("append").parquet(source)
+        bronze = game_events.load_bronze(spark, lake, source, glob="*.parquet")
+        assert bronze.count() == events.count() * (1 if files == 12 else 2)
+        assert bronze.select("ingest_batch").distinct().count() == files
+    assert len(os.listdir(lake.bronze_checkpoint)) > 1 and not spark.streams.active
+
+
+def test_bronze_that_began_with_one_stream_loads_nothing_again(spark, sf0001, scratch):
+    events = spark.read.parquet(f"{sf0001}/game_events.parquet").where("eventParams.client_event_time IS NOT NULL")
+    lake, source = lake_in(scratch), f"{scratch}/in"
+    events.repartition(3).write.parquet(source)
+    stream = game_events.dated_events(game_events.game_event_stream(spark, source, "*.parquet"))
+    run_to_completion(stream.writeStream.foreachBatch(partitioned_batch_writer(lake.bronze_path, ["eventDate"]))
+                      .option("checkpointLocation", lake.bronze_checkpoint).trigger(availableNow=True).start())
+    assert game_events.load_bronze(spark, lake, source, glob="*.parquet").count() == events.count()
+    events.repartition(2).write.mode("append").parquet(source)
+    assert game_events.load_bronze(spark, lake, source, glob="*.parquet").count() == 2 * events.count()
+
+
+def test_bronze_without_landed_files_is_empty(spark, scratch):
+    assert game_events.load_bronze(spark, lake_in(scratch), scratch, glob="*.parquet").count() == 0
