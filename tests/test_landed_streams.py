@@ -122,5 +122,23 @@ def test_bronze_that_began_with_one_stream_loads_nothing_again(spark, sf0001, sc
     assert game_events.load_bronze(spark, lake, source, glob="*.parquet").count() == 2 * events.count()
 
 
+@pytest.mark.parametrize("streams,numbered", [(3, True), (8, False)])
+def test_bronze_keeps_the_number_of_streams_it_began_with(spark, sf0001, scratch, monkeypatch, streams, numbered):
+    events = spark.read.parquet(f"{sf0001}/game_events.parquet").where("eventParams.client_event_time IS NOT NULL")
+    lake, source = lake_in(scratch), f"{scratch}/in"
+    events.repartition(6).write.parquet(source)
+    with monkeypatch.context() as patch:
+        patch.setattr(game_events, "BRONZE_STREAMS", streams)
+        game_events.load_bronze(spark, lake, source, glob="*.parquet")
+    begun = os.listdir(lake.bronze_checkpoint)
+    if not numbered:
+        for name in begun:
+            os.rename(f"{lake.bronze_checkpoint}/{name}", f"{lake.bronze_checkpoint}/{name.partition('-of-')[0]}")
+    assert game_events.load_bronze(spark, lake, source, glob="*.parquet").count() == events.count()
+    events.repartition(2).write.mode("append").parquet(source)
+    assert game_events.load_bronze(spark, lake, source, glob="*.parquet").count() == 2 * events.count()
+    assert len(game_events.bronze_checkpoints(spark, lake)) == streams
+
+
 def test_bronze_without_landed_files_is_empty(spark, scratch):
     assert game_events.load_bronze(spark, lake_in(scratch), scratch, glob="*.parquet").count() == 0
