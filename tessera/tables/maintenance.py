@@ -155,26 +155,34 @@ def erase_subjects(spark: SparkSession, table: str, key: str | Column, ids: Sequ
         raise ValueError(f"{table} is not partitioned")
     if isinstance(ids, DataFrame):
         subjects = bounded_broadcast(ids.select(ids.columns[0]).distinct().toDF("_subject"))
-        keyed = df.withColumn("_key", key_col)
-        hits = keyed.join(subjects, keyed["_key"] == subjects["_subject"], "left_semi")
-        found = hits.select(*part_cols).distinct().checkpoint()
-        # One row per affected partition: bounded by the partition count.
-        affected = [tuple(r) for r in found.collect()]
-        if not affected:
-            return 0
-        scoped = _in_partitions(keyed, part_cols, found, affected)
-        kept = scoped.join(subjects, scoped["_key"] == subjects["_subject"], "left_anti").drop("_key")
+        df = df.withColumn("_key", key_col)
+        hits = df.join(subjects, df["_key"] == subjects["_subject"], "left_semi")
     else:
         subject = key_col.isin(list(ids))
-        found = df.where(subject).select(*part_cols).distinct().checkpoint()
-        affected = [tuple(r) for r in found.collect()]
-        if not affected:
-            return 0
-        kept = _in_partitions(df, part_cols, found, affected).where(~F.coalesce(subject, F.lit(False)))
-    with _staged(table, kept) as staged:
-        remaining = {tuple(r) for r in staged.select(*part_cols).distinct().collect()}
+        hits = df.where(subject)
+
+    def kept(partitions: DataFrame, values: Sequence[tuple]) -> DataFrame:
+        rows = _in_partitions(df, part_cols, partitions, values)
+        if isinstance(ids, DataFrame):
+            return rows.join(subjects, rows["_key"] == subjects["_subject"], "left_anti").drop("_key")
+        return rows.where(~F.coalesce(subject, F.lit(False)))
+
+    # In a file of hits only, there are as many of them as the number of the last one says.
+    only_hits = F.count(F.lit(1)) > F.max("_metadata.row_index")
+    found = (hits.groupBy(*part_cols, "_metadata.file_name").agg(only_hits.alias("_only_hits"))
+             .groupBy(*part_cols).agg(F.every("_only_hits").alias("_only_hits")).checkpoint())
+    # One row per affected partition: bounded by the partition count.
+    affected = {tuple(values): only for *values, only in found.collect()}
+    if not affected:
+        return 0
+    emptied = [values for values, only in affected.items() if only]
+    if emptied:
+        # Other rows may still follow the last hit, or be in other files.
+        others = kept(found.where("_only_hits").select(*part_cols), emptied).select(*part_cols).distinct()
+        remaining = {tuple(r) for r in others.collect()}
+        emptied = [values for values in emptied if values not in remaining]
+    with _staged(table, kept(found.select(*part_cols), list(affected))) as staged:
         _overwrite_partitions(spark, table, staged)
-        emptied = [vals for vals in affected if vals not in remaining]
         _drop_partitions(spark, table, part_cols, emptied)
     spark.catalog.refreshTable(table)
     return len(affected)
