@@ -123,19 +123,24 @@ def _drop_partitions(spark: SparkSession, table: str, part_cols: Sequence[str],
         spark.catalog.dropTempView(view)
 
 
-def _in_partitions(df: DataFrame, part_cols: Sequence[str], affected: DataFrame, values: Sequence[tuple]) -> DataFrame:
-    """Rows of ``df`` in the ``affected`` partitions, whose ``values`` are also given.
+def _near_partitions(df: DataFrame, part_cols: Sequence[str], values: Sequence[tuple]) -> DataFrame:
+    """Rows of ``df`` whose partition columns each have one of their ``values``, though maybe not together.
 
     The values of each partition column are few even where partitions are many; they keep
-    most other files from being read, and the join leaves out the rest.
+    most other files from being read.
     """
     for column, found in zip(part_cols, zip(*values)):
         known = [v for v in set(found) if v is not None]
         within = F.col(column).isin(known)
         df = df.where(within | F.col(column).isNull() if None in found else within)
+    return df
+
+
+def _in_partitions(df: DataFrame, part_cols: Sequence[str], affected: DataFrame, values: Sequence[tuple]) -> DataFrame:
+    """Rows of ``df`` in the ``affected`` partitions, whose ``values`` are also given."""
     names = [f"_affected_{c}" for c in part_cols]
     same = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(part_cols, names)]
-    return df.join(bounded_broadcast(affected.toDF(*names)), same, "left_semi")
+    return _near_partitions(df, part_cols, values).join(bounded_broadcast(affected.toDF(*names)), same, "left_semi")
 
 
 def erase_subjects(spark: SparkSession, table: str, key: str | Column, ids: Sequence | DataFrame) -> int:
@@ -215,10 +220,12 @@ def compact_table(spark: SparkSession, table: str, max_rows_per_file: int | None
     else:
         todo = per_part.withColumn("target", F.lit(1)).where("files > 1")
     todo = todo.select(*part_cols, "target").checkpoint()
-    if not todo.isEmpty():
+    # One row per partition to rewrite: bounded by the partition count.
+    if values := [tuple(r) for r in todo.select(*part_cols).collect()]:
         data_cols = [F.col(c) for c in spark.table(table).columns if c not in part_cols]
         bucket = F.pmod(F.xxhash64(*data_cols), F.col("target"))
-        with _staged(table, spark.table(table).join(todo, part_cols).withColumn("_bucket", bucket)) as staged:
+        small = _near_partitions(spark.table(table), part_cols, values).join(bounded_broadcast(todo), part_cols)
+        with _staged(table, small.withColumn("_bucket", bucket)) as staged:
             _overwrite_partitions(spark, table, staged.repartition(*part_cols, "_bucket"), max_rows_per_file or 0)
         spark.catalog.refreshTable(table)
     return audit_table_files(spark, table)
