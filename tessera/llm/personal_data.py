op7_personal_data: name the spaces one by one in the pattern for candidates

Symptom: Searching texts for possible identifiers took most of the job's CPU time, even in texts without a digit or an at sign.
Evidence: Of the job's 107 CPU seconds over 0.10 GB, 102 went into the stage that matches the patterns. Timed one by one, the candidate pattern took about three times as long as all others together, because Java tests a character class slowly once it contains \s.
Fix: The class lists the six characters that \s stands for, so it matches exactly the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 847 -> 648 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6968 -> 3252 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 131 -> 42 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 382 -> 323 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text import read_documents, whole_row
+from tessera.llm.text import SPACES, read_documents, whole_row
 from tessera.session import ensure_checkpoint_dir
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -25,8 +25,10 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
+#: Java looks single characters up in a table; with ``\s`` among them the class is several times slower.
+_PLAIN = f"[^{SPACES}0-9@]"
 #: Neighbouring tokens with a digit or an at sign: what could be an identifier.
-CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:[ ][^\s0-9@]*+[0-9@]\S*+)*+"
+CANDIDATE = rf"(?<!\S){_PLAIN}*+[0-9@]\S*+(?:[ ]{_PLAIN}*+[0-9@]\S*+)*+"
 HIT = "struct<start:int,end:int,value:string,before:string>"
 ROUNDS = 3
 MAX_BROADCAST_CONTEXTS = 200_000

@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tessera.llm import personal_data
 
 SCHEMA = "doc_id long, text string, base string, spans string, kind int"
@@ -60,6 +62,18 @@ def test_contexts_give_away_unseen_identifiers(spark):
     assert all(got[i][0] == got[i][1] != "" for i in range(30))
 
 
+def test_candidates_end_at_every_kind_of_space(spark):
+    """Made-up strings; the classes that every letter is tested with name the spaces one by one, which is faster than ``\\s``."""
+    assert not re.search(r"\[[^]]*\\s", personal_data.CANDIDATE)
+    rng = random.Random(5)
+    parts = [*" \t\n\x0b\f\r", " ", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "1", "42", "@", "a", "b.", "é", "😀", "-"]
+    rows = [("".join(rng.choice(parts) for _ in range(rng.randint(0, 40))),) for _ in range(500)]
+    plain = r"(?<!\S)[^\s0-9@]*[0-9@]\S*(?:[ ][^\s0-9@]*[0-9@]\S*)*"
+    found = [F.regexp_extract_all("text", F.lit(p), F.lit(0)) for p in (personal_data.CANDIDATE, plain)]
+    got = spark.createDataFrame(rows, "text string").select(*found).collect()
+    assert all(a == b for a, b in got) and sum(len(a) for a, _ in got) > 500
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert personal_data.identifiers(docs).count() == 0
