op7_personal_data: search only texts with an at sign for e-mail addresses

Symptom: Every text was searched letter by letter for e-mail addresses, though an address needs an at sign.
Evidence: Once the pattern for candidates was faster, the one for addresses was the slowest: over 8,470 texts it took about 7 CPU seconds, and about 1.4 where texts without an at sign were left out first.
Fix: A plain search for the sign comes before the pattern; what is found stays the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 847 -> 648 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6968 -> 3252 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 131 -> 42 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 382 -> 323 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -66,7 +66,9 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("row.text"), F.lit(""))
     rows = docs.select(whole_row(docs))
     expressions = PATTERNS | {"candidate": CANDIDATE}
-    cut = rows.select("row", *[F.when(text.rlike(p), F.struct(
+    # An address needs an at sign, and looking for one is much cheaper than the expression.
+    possible = {"email": text.contains("@")}
+    cut = rows.select("row", *[F.when(possible.get(name, F.lit(True)) & text.rlike(p), F.struct(
         F.split(text, p, -1).alias("between"), F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias("values"))).alias(name)
         for name, p in expressions.items()])
     placed = cut.select("row", *[_hits(F.col(name)).alias(name) for name in expressions])

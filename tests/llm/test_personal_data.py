@@ -74,6 +74,14 @@ def test_candidates_end_at_every_kind_of_space(spark):
     assert all(a == b for a, b in got) and sum(len(a) for a, _ in got) > 500
 
 
+def test_only_texts_with_an_at_sign_are_searched_for_addresses(spark):
+    """Made-up texts."""
+    docs = spark.createDataFrame([(1, "Write to a.b@c.de now."), (2, "a.b at c.de"), (3, "@"), (4, None)], "doc_id int, text string")
+    found = personal_data.find_identifiers(docs)
+    assert re.search(r"Contains\([^@]*@\) AND [^@]*RLIKE", found._jdf.queryExecution().optimizedPlan().toString())
+    assert {r.row.doc_id: [tuple(s) for s in r.base] for r in found.collect()} == {1: [(9, 0, 17)], 2: [], 3: [], 4: []}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert personal_data.identifiers(docs).count() == 0
